@@ -1,7 +1,9 @@
 """Parsers for the text values of lead exports and target files.
 
 Every parser returns NULL for text it does not accept instead of raising, so one bad
-value never fails a job (ANSI mode is on in Spark 4).
+value never fails a job (ANSI mode is on in Spark 4).  Each parser is one SQL expression
+over a column name: Spark parses it on the JVM side, which keeps planning a 34-column
+cleaning projection fast.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadflow.functions.sqltext import quote_ident, sql_regex, sql_string
+
 # ISO date-time: date, space or 'T', hours and minutes, optional seconds and fraction,
 # optional 'Z' or +HH:MM / -HH:MM offset.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
@@ -22,77 +26,80 @@ DAY_MONTH_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}$"
 LOCAL_OFFSET = "-03:00"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _c(name: str) -> str:
+    return quote_ident(name)
 
 
-def is_iso_datetime(c: Column | str) -> Column:
-    """True when the text is an ISO date-time this package can read."""
-    return F.coalesce(_col(c).rlike(ISO_DATETIME), F.lit(False))
+def is_iso_datetime_sql(c: str) -> str:
+    return f"coalesce({c} RLIKE {sql_regex(ISO_DATETIME)}, false)"
 
 
-def _source_offset(col: Column) -> Column:
-    suffix = F.regexp_extract(col, ZONE_SUFFIX, 1)
-    return F.when((suffix == "") | (suffix == "Z"), F.lit("+00:00")).otherwise(suffix)
+def is_iso_datetime(name: str) -> Column:
+    """True when the text is an ISO date-time this package can read."""
+    return F.expr(is_iso_datetime_sql(_c(name)))
 
 
-def _wall_clock(col: Column) -> Column:
-    return F.regexp_replace(col, ZONE_SUFFIX, "").try_cast("timestamp_ntz")
+def local_timestamp_sql(c: str, to_offset: str = LOCAL_OFFSET) -> str:
+    zone = f"regexp_extract({c}, {sql_regex(ZONE_SUFFIX)}, 1)"
+    source = f"CASE WHEN {zone} IN ('', 'Z') THEN '+00:00' ELSE {zone} END"
+    wall = f"try_cast(regexp_replace({c}, {sql_regex(ZONE_SUFFIX)}, '') AS TIMESTAMP_NTZ)"
+    return (f"CASE WHEN {c} RLIKE {sql_regex(ISO_DATETIME)} THEN "
+            f"convert_timezone({source}, {sql_string(to_offset)}, {wall}) END")
 
 
-def parse_local_timestamp(c: Column | str, to_offset: str = LOCAL_OFFSET) -> Column:
+def parse_local_timestamp(name: str, to_offset: str = LOCAL_OFFSET) -> Column:
     """ISO date-time read as UTC (or its own offset), returned as the wall clock at
     ``to_offset`` without a zone.  Other text gives NULL."""
-    col = _col(c)
-    return F.when(
-        col.rlike(ISO_DATETIME),
-        F.convert_timezone(_source_offset(col), F.lit(to_offset), _wall_clock(col)),
-    )
+    return F.expr(local_timestamp_sql(_c(name), to_offset))
 
 
-def parse_utc_wall_clock(c: Column | str) -> Column:
+def parse_utc_wall_clock(name: str) -> Column:
     """ISO date-time as the UTC wall clock without a zone; other text NULL."""
-    return parse_local_timestamp(c, "+00:00")
+    return parse_local_timestamp(name, "+00:00")
 
 
-def parse_instant(c: Column | str, allow_date: bool = True) -> Column:
+def parse_instant(name: str, allow_date: bool = True) -> Column:
     """ISO date-time (or a date alone, read as midnight) as an instant, reading text
     without an offset as UTC whatever the session zone is.  Other text gives NULL."""
-    col = _col(c)
-    iso_dt = col.rlike(ISO_DATETIME)
-    text = (F.when(iso_dt & ~col.rlike(ZONE_SUFFIX), F.concat(col, F.lit("Z")))
-            .when(iso_dt, col))
+    c = _c(name)
+    iso = f"{c} RLIKE {sql_regex(ISO_DATETIME)}"
+    text = (f"CASE WHEN {iso} AND NOT {c} RLIKE {sql_regex(ZONE_SUFFIX)} THEN concat({c}, 'Z') "
+            f"WHEN {iso} THEN {c} ")
     if allow_date:
-        text = text.when(col.rlike(ISO_DATE), F.concat(col, F.lit("T00:00:00Z")))
-    return text.try_cast("timestamp")
+        text += f"WHEN {c} RLIKE {sql_regex(ISO_DATE)} THEN concat({c}, 'T00:00:00Z') "
+    return F.expr(f"try_cast({text}END AS TIMESTAMP)")
 
 
-def parse_iso_month(c: Column | str) -> Column:
+def parse_iso_month(name: str) -> Column:
     """ISO ``YYYY-MM-DD`` text as a date, without any zone shift; other text NULL."""
-    col = _col(c)
-    return F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
+    c = _c(name)
+    return F.expr(f"CASE WHEN {c} RLIKE {sql_regex(ISO_DATE)} THEN try_to_date({c}, 'yyyy-MM-dd') END")
 
 
-def parse_day_month_year(c: Column | str, pattern: str) -> Column:
+def parse_day_month_year(name: str, pattern: str) -> Column:
     """Slash-separated date read with ``pattern`` (``d/M/yyyy`` or ``M/d/yyyy``)."""
-    col = _col(c)
-    return F.when(col.rlike(DAY_MONTH_YEAR), F.try_to_date(col, pattern))
+    c = _c(name)
+    return F.expr(f"CASE WHEN {c} RLIKE {sql_regex(DAY_MONTH_YEAR)} "
+                  f"THEN try_to_date({c}, {sql_string(pattern)}) END")
+
+
+def whole_number_sql(c: str) -> str:
+    t = f"trim({c})"
+    dec = f"try_cast({t} AS DECIMAL(38,9))"
+    return (f"CASE WHEN {t} RLIKE {sql_regex(DECIMAL)} AND {dec} = floor({dec}) "
+            f"THEN try_cast({dec} AS BIGINT) END")
 
 
-def parse_whole_number(c: Column | str) -> Column:
+def parse_whole_number(name: str) -> Column:
     """Whole-number text as bigint: ``'3'`` and ``'3.0'`` are 3; fractions such as
     ``'2.5'`` or ``'1.250'`` and words give NULL."""
-    col = F.trim(_col(c))
-    dec = F.when(col.rlike(DECIMAL), col.try_cast("decimal(38,9)"))
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    return F.expr(whole_number_sql(_c(name)))
 
 
-def parse_flag(c: Column | str, default: bool) -> Column:
+def parse_flag(name: str, default: bool) -> Column:
     """Boolean by meaning: numeric text is true unless zero, 'true'/'false' by word; NULL,
     empty and any other text give ``default``."""
-    col = F.trim(_col(c))
-    word = F.lower(col)
-    return (F.when(col.rlike(NUMERIC), col.try_cast("double") != 0)
-            .when(word == "true", F.lit(True))
-            .when(word == "false", F.lit(False))
-            .otherwise(F.lit(default)))
+    t = f"trim({_c(name)})"
+    return F.expr(f"CASE WHEN {t} RLIKE {sql_regex(NUMERIC)} THEN try_cast({t} AS DOUBLE) <> 0 "
+                  f"WHEN lower({t}) = 'true' THEN true WHEN lower({t}) = 'false' THEN false "
+                  f"ELSE {'true' if default else 'false'} END")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadflow.functions.sqltext import quote_ident, sql_string
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,7 +30,7 @@ def email_domain(c: Column | str) -> Column:
                   F.lower(F.trim(F.substring_index(col, "@", -1))))
 
 
-def text_or(c: Column | str, null_text: str | None) -> Column:
+def text_or(name: str, null_text: str | None) -> Column:
     """Cast to text; NULL becomes ``null_text`` when one is given."""
-    col = _col(c).cast("string")
-    return col if null_text is None else F.coalesce(col, F.lit(null_text))
+    c = f"CAST({quote_ident(name)} AS STRING)"
+    return F.expr(c if null_text is None else f"coalesce({c}, {sql_string(null_text)})")

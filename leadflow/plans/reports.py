@@ -132,9 +132,9 @@ def stage_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.join(part, out["icp_score"].eqNullSafe(part["_icp"]), "left").drop("_icp")
     return out.select("icp_score",
                       F.coalesce("n_lead_to_mql", F.lit(0)).cast("long").alias("n_lead_to_mql"),
-                      "avg_lead_to_mql_h", F.col("median_lead_to_mql_h").cast("double"),
+                      "avg_lead_to_mql_h", F.col("median_lead_to_mql").cast("double").alias("median_lead_to_mql_h"),
                       F.coalesce("n_mql_to_sal", F.lit(0)).cast("long").alias("n_mql_to_sal"),
-                      "avg_mql_to_sal_h", F.col("median_mql_to_sal_h").cast("double"))
+                      "avg_mql_to_sal_h", F.col("median_mql_to_sal").cast("double").alias("median_mql_to_sal_h"))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
