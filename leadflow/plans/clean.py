@@ -17,7 +17,7 @@ CLEAN_FUNNEL_COLUMNS = [
 
 def clean_funnel_job(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
     """Clean the lead rows and replace ``clean.clean_funnel`` with the typed table."""
-    return store(spark).replace(clean_funnel_frame(spark, data_dir, preset), "clean", "clean_funnel")
+    return store(spark, data_dir).replace(clean_funnel_frame(spark, data_dir, preset), "clean", "clean_funnel")
 
 
 def clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def clean_funnel_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_targets_job(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    return store(spark).replace(clean_targets_frame(spark, data_dir, preset), "clean", "clean_metas")
+    return store(spark, data_dir).replace(clean_targets_frame(spark, data_dir, preset), "clean", "clean_metas")
 
 
 def clean_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +51,11 @@ def target_pivot_frame(spark: SparkSession, data_dir: str, preset: Preset) -> Da
 
 def target_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail targets per account, month and profile; rebuilds ``clean.pivot_daily_metrics``."""
-    return store(spark).replace(target_pivot_frame(spark, data_dir, PARITY),
+    return store(spark, data_dir).replace(target_pivot_frame(spark, data_dir, PARITY),
                                 "clean", "pivot_daily_metrics")
 
 
 def target_pivot_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot over the corrected clean targets, the target side of corrected reports."""
-    return store(spark).replace(target_pivot_frame(spark, data_dir, CORRECTED),
+    return store(spark, data_dir).replace(target_pivot_frame(spark, data_dir, CORRECTED),
                                 "clean", "pivot_daily_metrics_corrected")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators.cleaning import apply_null_tokens, clean_funnel_rows, clean_target_rows
@@ -12,8 +15,16 @@ from leadflow.sources.files import read_funnel_leads, read_monthly_targets
 from leadflow.sources.warehouse import TableStore
 
 
-def store(spark: SparkSession, root: str | None = None) -> TableStore:
-    return TableStore(spark, root or warehouse_dir(spark))
+def dataset_key(data_dir: str) -> str:
+    """A stable folder name for the tables derived from one input folder, so jobs over
+    different inputs never share raw, clean or delivery tables."""
+    base = re.sub(r"[^A-Za-z0-9._-]+", "_", data_dir.rstrip("/").split("/")[-1]) or "data"
+    return f"{base}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
+def store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The table store of the warehouse namespace of one input folder."""
+    return TableStore(spark, f"{warehouse_dir(spark)}/{dataset_key(data_dir)}")
 
 
 def raw_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

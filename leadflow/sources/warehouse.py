@@ -106,6 +106,27 @@ class TableStore:
                                            "schema": df.schema.json(), "mode": "append"})
         return self._read_snapshots(layer, name, [snap], df.schema)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str,
+                           values: list[str]) -> DataFrame:
+        """Replace only the partitions ``column = v`` for ``v`` in ``values`` with the rows
+        of ``df`` (which must hold rows of those partitions only; a listed partition with
+        no rows is removed).  Other partitions keep their files; one atomic commit."""
+        n, entry = self._latest_commit(layer, name)
+        parts = dict(entry.get("partitions", {})) if entry else {}
+        snap = self._write_snapshot(df, layer, name, partition_by=[column])
+        for v in values:
+            parts.pop(f"{column}={v}", None)
+        snap_path = f"{self.location(layer, name)}/{snap}"
+        fs = self._fs(snap_path)
+        for st in fs.listStatus(self._path(snap_path)):
+            d = st.getPath().getName()
+            if st.isDirectory() and d.startswith(f"{column}="):
+                parts[d] = f"{snap}/{d}"
+        schema = df.drop(column).schema
+        self._commit(layer, name, n + 1, {"snapshots": sorted(parts.values()), "partitions": parts,
+                                          "schema": schema.json(), "mode": "partitions"})
+        return self.read(layer, name)
+
     def create_if_missing(self, layer: str, name: str, schema: T.StructType) -> None:
         """Create an empty table with a declared schema unless the table exists."""
         n, entry = self._latest_commit(layer, name)
