@@ -49,8 +49,10 @@ def read_export_csv(spark: SparkSession, paths: str | list[str], base_dir: str =
     df = _csv_reader(spark, raw_funnel_schema(with_source=False)).csv(paths)
     base = base_dir.rstrip("/") + "/" if base_dir else ""
     path = F.col("_metadata.file_path")
-    src = F.when(F.lit(base != "") & path.startswith(F.lit(base)),
-                 F.expr(f"substring(_metadata.file_path, {len(base) + 1})")).otherwise(path)
+    # File paths carry the file system's scheme ('file:', 'hdfs://...'); keep what follows
+    # the base folder.
+    src = (F.when(path.contains(base), F.substring_index(path, base, -1)).otherwise(path)
+           if base else path)
     df = (df.withColumn("src_file", src)
             .withColumn("_block", F.col("_metadata.file_block_start"))
             .withColumn("_pos", F.monotonically_increasing_id()))
