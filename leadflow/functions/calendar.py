@@ -35,3 +35,18 @@ def month_key_from_parts(year_source: Column | str, month: Column | str) -> Colu
 def week_start(day: Column | str) -> Column:
     """Monday of the ISO week of a date."""
     return F.date_trunc("week", _col(day)).cast("date")
+
+
+def seconds_of_day(ts: Column | str) -> Column:
+    """Whole seconds since midnight of a wall-clock timestamp (an int, so aggregates of it
+    stay hash-based)."""
+    t = _col(ts)
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def format_seconds_of_day(secs: Column | str) -> Column:
+    """``HH:mm:ss`` from seconds since midnight; NULL stays NULL."""
+    s = _col(secs)
+    return F.concat(F.lpad((s / 3600).cast("int").cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad(((s % 3600) / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad((s % 60).cast("int").cast("string"), 2, "0"))

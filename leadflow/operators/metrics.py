@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions import (
-    local_day, month_key, month_key_from_parts, prorate, ratio, time_of_day, truncate_label,
-)
+from leadflow.functions import local_day, month_key, month_key_from_parts, prorate, ratio, truncate_label
+from leadflow.functions.calendar import format_seconds_of_day, seconds_of_day
 from leadflow.operators.joins import broadcast_if_small
 from leadflow.schemas import DAILY_METRICS_COLUMNS, STAGES
 
@@ -39,9 +38,12 @@ def target_pivot(targets: DataFrame, channel: str = "Email") -> DataFrame:
 
 def daily_rollup(clean: DataFrame) -> DataFrame:
     """Per local last-touch day, account, profile, lead type (first 10 characters) and
-    country: leads, distinct e-mails, MQLs, SALs and the latest last-touch time."""
+    country: leads, distinct e-mails, MQLs, SALs and the latest last-touch time.
+
+    The latest time is aggregated as seconds of the day and formatted afterwards, so every
+    aggregate is hash-based (a max over text would force sort-based aggregation)."""
     df = clean.filter(F.col("id").isNotNull() & F.col("last_touch_date").isNotNull())
-    return (df.groupBy(local_day("last_touch_date").alias("data_referencia"),
+    rolled = (df.groupBy(local_day("last_touch_date").alias("data_referencia"),
                        F.col("account_last_touch").alias("account"),
                        F.col("icp_score"),
                        truncate_label("lead_type").alias("tipo_lead"),
@@ -50,7 +52,9 @@ def daily_rollup(clean: DataFrame) -> DataFrame:
                  F.count_distinct("email").alias("emails_unicos"),
                  F.count_if("converted_to_mql").alias("mqls"),
                  F.count_if("converted_to_sal").alias("sals"),
-                 F.max(time_of_day("last_touch_date")).alias("ultimo_horario_conversao")))
+                 F.max(seconds_of_day("last_touch_date")).alias("_last_secs")))
+    return (rolled.withColumn("ultimo_horario_conversao", format_seconds_of_day("_last_secs"))
+            .drop("_last_secs"))
 
 
 def join_targets(daily: DataFrame, pivot: DataFrame, on_account: bool) -> DataFrame:

@@ -24,6 +24,7 @@ def test_clean_dedup_limits_rows_before_the_shuffle_and_prunes_columns(spark, sm
 def test_daily_metrics_broadcasts_the_checked_pivot(spark, small_dir):
     p = plan(daily_metrics_for(spark, small_dir, CORRECTED))
     assert "BroadcastHashJoin" in p
+    assert "SortAggregate" not in p
     assert no_python(p)
 
 
