@@ -107,3 +107,122 @@ SELECT *, CASE WHEN null_id_count + null_email_count + null_last_touch_date_coun
           AS validation_status
 FROM c
 """
+
+_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+
+
+def _local_ts(c: str) -> str:
+    """ISO text at its offset (none or Z is UTC) as the wall clock at UTC-03:00."""
+    off = f"regexp_extract({c}, '([+-][0-9]{{2}}):([0-9]{{2}})$', 1)"
+    offm = f"regexp_extract({c}, '([+-][0-9]{{2}}):([0-9]{{2}})$', 2)"
+    minutes = (f"CASE WHEN {off} = '' THEN 0 ELSE CAST({off} AS INTEGER) * 60 "
+               f"+ sign(CAST({off} AS INTEGER)) * CAST({offm} AS INTEGER) END")
+    wall = f"CAST(regexp_replace({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP)"
+    return (f"CASE WHEN regexp_full_match({c}, '{_ISO}') THEN "
+            f"{wall} - to_minutes(CAST({minutes} AS BIGINT)) - INTERVAL 3 HOUR END")
+
+
+def _flag(c: str) -> str:
+    t = f"trim({c})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) <> 0 WHEN lower({t}) = 'true' THEN true "
+            f"WHEN lower({t}) = 'false' THEN false ELSE false END")
+
+
+# The corrected clean table with the columns the reports below read.
+_CLEAN_TYPED = f"""
+WITH t AS (SELECT {_tok('id')} AS id, {_tok('email')} AS email,
+                  {_tok('last_touch_date')} AS ltd_text, {_tok('icp_score')} AS icp_score,
+                  {_tok('account_last_touch')} AS account_last_touch,
+                  {_tok('account_first_touch')} AS account_first_touch,
+                  {_tok('channel_last_touch')} AS channel_last_touch,
+                  {_tok('channel_first_touch')} AS channel_first_touch,
+                  {_tok('lead_type')} AS lead_type, {_tok('country')} AS country,
+                  {_tok('converted_to_mql')} AS mql_text, {_tok('converted_to_sal')} AS sal_text,
+                  src_file, src_line FROM funnel_leads),
+first_rows AS (SELECT * FROM t WHERE id IS NOT NULL AND id <> ''
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY src_file, src_line) = 1),
+clean AS (SELECT *, {_local_ts('ltd_text')} AS last_touch_date,
+                 {_flag('mql_text')} AS converted_to_mql, {_flag('sal_text')} AS converted_to_sal
+          FROM first_rows)
+"""
+
+MONTHLY_FUNNEL_SUMMARY_SQL = _CLEAN_TYPED + """
+SELECT strftime(last_touch_date, '%Y-%m') AS mes_ano, account_last_touch AS account, icp_score,
+       count(id) AS leads, count(DISTINCT email) AS emails_unicos,
+       count(*) FILTER (WHERE converted_to_mql) AS mqls, count(*) FILTER (WHERE converted_to_sal) AS sals,
+       (count(*) FILTER (WHERE converted_to_mql))::DOUBLE / count(id) AS taxa_lead_mql,
+       CASE WHEN count(*) FILTER (WHERE converted_to_mql) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE converted_to_sal))::DOUBLE / count(*) FILTER (WHERE converted_to_mql) END
+         AS taxa_mql_sal
+FROM clean WHERE last_touch_date IS NOT NULL
+GROUP BY ALL
+"""
+
+TOUCH_TRANSITIONS_SQL = _CLEAN_TYPED + """
+SELECT channel_first_touch, channel_last_touch, account_first_touch, account_last_touch,
+       count(id) AS leads, count(*) FILTER (WHERE converted_to_mql) AS mqls
+FROM clean GROUP BY ALL
+"""
+
+HOURLY_LEAD_PROFILE_SQL = _CLEAN_TYPED + """
+SELECT account_last_touch AS account, isodow(last_touch_date)::INTEGER AS weekday,
+       hour(last_touch_date)::INTEGER AS hour, count(id) AS leads,
+       count(*) FILTER (WHERE converted_to_mql) AS mqls
+FROM clean WHERE last_touch_date IS NOT NULL GROUP BY ALL
+"""
+
+
+def _whole(c: str) -> str:
+    d = f"TRY_CAST(trim({c}) AS DECIMAL(38,9))"
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END")
+
+
+# Corrected targets pivot: NULL tokens, exact duplicate lines removed, whole numbers, the
+# reference date read day first, e-mail channel only.
+_PIVOT_CORRECTED = f"""
+targets AS (SELECT DISTINCT {_tok('conta')} AS conta, {_tok('canal_mkt')} AS canal_mkt,
+                   {_tok('etapa')} AS etapa, {_tok('perfil')} AS perfil, {_tok('mes')} AS mes,
+                   {_tok('meta')} AS meta, {_tok('data')} AS data FROM monthly_targets),
+typed AS (SELECT conta, canal_mkt, etapa, perfil, {_whole('mes')} AS mes, {_whole('meta')} AS meta,
+                 CASE WHEN regexp_full_match(data, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                      THEN CAST(TRY_STRPTIME(data, '%d/%m/%Y') AS DATE) END AS data FROM targets),
+month_targets AS (SELECT conta, CAST(year(data) AS VARCHAR) || '-' || lpad(CAST(mes AS VARCHAR), 2, '0') AS mes_ano,
+                 perfil AS icp_score,
+                 coalesce(sum(CASE WHEN etapa = 'LEAD' THEN meta ELSE 0 END), 0) AS meta_leads,
+                 coalesce(sum(CASE WHEN etapa = 'MQL' THEN meta ELSE 0 END), 0) AS meta_mql,
+                 coalesce(sum(CASE WHEN etapa = 'SAL' THEN meta ELSE 0 END), 0) AS meta_sal
+          FROM typed WHERE canal_mkt = 'Email' GROUP BY ALL)
+"""
+
+DAILY_METRICS_CORRECTED_SQL = _CLEAN_TYPED + ", " + _PIVOT_CORRECTED + """,
+daily AS (SELECT CAST(last_touch_date AS DATE) AS data_referencia, account_last_touch AS account,
+                 icp_score, left(lead_type, 10) AS tipo_lead, country AS pais,
+                 count(id) AS leads, count(DISTINCT email) AS emails_unicos,
+                 count(*) FILTER (WHERE converted_to_mql) AS mqls,
+                 count(*) FILTER (WHERE converted_to_sal) AS sals,
+                 max(strftime(last_touch_date, '%H:%M:%S')) AS ultimo_horario_conversao
+          FROM clean WHERE last_touch_date IS NOT NULL GROUP BY ALL),
+j AS (SELECT d.*, strftime(d.data_referencia, '%Y-%m') AS mes_ano, p.meta_leads, p.meta_mql, p.meta_sal
+      FROM daily d LEFT JOIN month_targets p
+        ON strftime(d.data_referencia, '%Y-%m') = p.mes_ano AND d.icp_score = p.icp_score
+       AND d.account = p.conta)
+SELECT data_referencia, account, icp_score, tipo_lead, pais, leads, emails_unicos, mqls, sals,
+       ultimo_horario_conversao,
+       coalesce(meta_leads::DOUBLE / 30, 0) AS meta_leads_diaria,
+       coalesce(meta_mql::DOUBLE / 30, 0) AS meta_mql_diaria,
+       coalesce(meta_sal::DOUBLE / 30, 0) AS meta_sal_diaria,
+       mqls::DOUBLE / leads AS taxa_lead_mql_pct,
+       CASE WHEN mqls = 0 THEN NULL ELSE sals::DOUBLE / mqls END AS taxa_mql_sal_pct,
+       CAST(sum(leads) OVER w AS BIGINT) AS leads_mtd,
+       CAST(sum(mqls) OVER w AS BIGINT) AS mqls_mtd,
+       CASE WHEN sum(coalesce(meta_leads, 0)) OVER w = 0 THEN NULL
+            ELSE sum(leads) OVER w / (sum(coalesce(meta_leads, 0)) OVER w / 30.0)::DOUBLE END
+         AS leads_vs_meta_mtd_pct
+FROM j
+WINDOW w AS (PARTITION BY mes_ano, account, icp_score, tipo_lead, pais ORDER BY data_referencia
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TARGET_PIVOT_CORRECTED_SQL = "WITH " + _PIVOT_CORRECTED + "SELECT * FROM month_targets"

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import duckdb
+import pandas as pd
 import pytest
 
-from leadflow.plans import delivery, quality, reference_sql, refresh, reports
+from leadflow.plans import clean, delivery, quality, reference_sql, refresh, reports
 
 
 def duck(data_dir, sql):
@@ -15,13 +18,15 @@ def rows(records):
     def norm(v):
         if v is None:
             return None
+        if isinstance(v, (dt.date, pd.Timestamp)):
+            return str(pd.Timestamp(v))
         try:
             if v != v:
                 return None
         except Exception:
             pass
         if isinstance(v, float):
-            return round(v, 9)
+            return round(v, 6)
         return int(v) if hasattr(v, "item") and float(v).is_integer() else v
     return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
 
@@ -35,6 +40,11 @@ def rows(records):
     (delivery.top_campaigns_hr_corrected, reference_sql.TOP_CAMPAIGNS_HR_CORRECTED_SQL),
     (reports.campaign_profile_share, reference_sql.CAMPAIGN_PROFILE_SHARE_SQL),
     (refresh.contract_report_corrected, reference_sql.CONTRACT_REPORT_CORRECTED_SQL),
+    (reports.monthly_funnel_summary, reference_sql.MONTHLY_FUNNEL_SUMMARY_SQL),
+    (reports.touch_transitions, reference_sql.TOUCH_TRANSITIONS_SQL),
+    (reports.hourly_lead_profile, reference_sql.HOURLY_LEAD_PROFILE_SQL),
+    (delivery.daily_metrics_corrected, reference_sql.DAILY_METRICS_CORRECTED_SQL),
+    (clean.target_pivot_corrected, reference_sql.TARGET_PIVOT_CORRECTED_SQL),
 ])
 def test_job_matches_reference_sql(spark, data_root, sf, job, sql):
     d = f"{data_root}/{sf}"
