@@ -89,21 +89,33 @@ class TableStore:
         w.parquet(f"{self.location(layer, name)}/{snap}")
         return snap
 
+    def _commit_next(self, layer: str, name: str, make_entry, attempts: int = 5) -> None:
+        """Commit ``make_entry(previous entry)`` as the next version.  When a concurrent
+        writer took that version number first, rebuild the entry on top of its commit and
+        try the following number."""
+        for _ in range(attempts):
+            n, entry = self._latest_commit(layer, name)
+            try:
+                self._commit(layer, name, n + 1, make_entry(entry))
+                return
+            except Exception as e:  # the create-if-absent lost the race
+                if "FileAlreadyExists" not in str(e) and "already exists" not in str(e):
+                    raise
+        raise RuntimeError(f"could not commit {layer}.{name}: too many concurrent writers")
+
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish ``df`` as the whole content of the table and return the table."""
-        n, _ = self._latest_commit(layer, name)
         snap = self._write_snapshot(df, layer, name)
-        self._commit(layer, name, n + 1,
-                     {"snapshots": [snap], "schema": df.schema.json(), "mode": "replace"})
+        self._commit_next(layer, name, lambda _: {"snapshots": [snap], "schema": df.schema.json(),
+                                                  "mode": "replace"})
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add ``df``'s rows to the table; return the rows this call added."""
-        n, entry = self._latest_commit(layer, name)
-        previous = entry["snapshots"] if entry else []
         snap = self._write_snapshot(df, layer, name)
-        self._commit(layer, name, n + 1, {"snapshots": previous + [snap],
-                                           "schema": df.schema.json(), "mode": "append"})
+        self._commit_next(layer, name, lambda entry: {
+            "snapshots": (entry["snapshots"] if entry else []) + [snap],
+            "schema": df.schema.json(), "mode": "append"})
         return self._read_snapshots(layer, name, [snap], df.schema)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str,
