@@ -247,7 +247,7 @@ def email_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return (c.groupBy(email_domain("email").alias("domain"))
             .agg(F.count("id").alias("leads"),
-                 F.count_distinct(normalize_email("email")).alias("distinct_emails"),
+                 F.count_distinct(F.lower(F.trim("email"))).alias("distinct_emails"),
                  F.count_if("converted_to_mql").alias("mqls"),
                  F.count_if("converted_to_sal").alias("sals")))
 
