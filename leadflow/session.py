@@ -8,10 +8,13 @@ makes written tables and streaming checkpoints survive the loss of an executor.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job relies on: UTC session zone (timestamps are parsed zone-explicitly,
 # but date rendering of instants follows the session), adaptive execution for runtime
 # coalescing and skew-join splitting.
@@ -36,12 +39,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's table storage
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and recorded as the
+    session's checkpoint folder."""
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder of the cluster")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_leadflow_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", d)
+        spark.conf.set("spark.checkpoint.dir", d)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
