@@ -122,11 +122,36 @@ def _local_ts(c: str) -> str:
             f"{wall} - to_minutes(CAST({minutes} AS BIGINT)) - INTERVAL 3 HOUR END")
 
 
-def _flag(c: str) -> str:
+def _flag(c: str, default: str = "false") -> str:
     t = f"trim({c})"
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN TRY_CAST({t} AS DOUBLE) <> 0 WHEN lower({t}) = 'true' THEN true "
-            f"WHEN lower({t}) = 'false' THEN false ELSE false END")
+            f"WHEN lower({t}) = 'false' THEN false ELSE {default} END")
+
+
+def _text(c: str, null_text: str | None) -> str:
+    return _tok(c) if null_text is None else f"coalesce({_tok(c)}, '{null_text}')"
+
+
+def _clean_typed(null_text: str | None, flag_default: str) -> str:
+    """The clean table with the columns the daily reports read, for one preset."""
+    def tx(c):
+        return _text(c, null_text)
+
+    return f"""
+WITH t AS (SELECT {_tok('id')} AS id, {tx('email')} AS email,
+                  {_tok('last_touch_date')} AS ltd_text, {tx('icp_score')} AS icp_score,
+                  {tx('account_last_touch')} AS account_last_touch, {tx('lead_type')} AS lead_type,
+                  {tx('country')} AS country,
+                  {_tok('converted_to_mql')} AS mql_text, {_tok('converted_to_sal')} AS sal_text,
+                  src_file, src_line FROM funnel_leads),
+first_rows AS (SELECT * FROM t WHERE id IS NOT NULL AND id <> ''
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY src_file, src_line) = 1),
+clean AS (SELECT *, {_local_ts('ltd_text')} AS last_touch_date,
+                 {_flag('mql_text', flag_default)} AS converted_to_mql,
+                 {_flag('sal_text', flag_default)} AS converted_to_sal
+          FROM first_rows)
+"""
 
 
 # The corrected clean table with the columns the reports below read.
@@ -179,15 +204,20 @@ def _whole(c: str) -> str:
             f"AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END")
 
 
-# Corrected targets pivot: NULL tokens, exact duplicate lines removed, whole numbers, the
-# reference date read day first, e-mail channel only.
-_PIVOT_CORRECTED = f"""
+def _pivot(null_text: str | None, date_format: str) -> str:
+    """Targets pivot: NULL tokens, exact duplicate lines removed, whole numbers, the
+    reference date read with ``date_format``, e-mail channel only."""
+    def tx(c):
+        return _text(c, null_text)
+
+    return f"""
 targets AS (SELECT DISTINCT {_tok('conta')} AS conta, {_tok('canal_mkt')} AS canal_mkt,
                    {_tok('etapa')} AS etapa, {_tok('perfil')} AS perfil, {_tok('mes')} AS mes,
                    {_tok('meta')} AS meta, {_tok('data')} AS data FROM monthly_targets),
-typed AS (SELECT conta, canal_mkt, etapa, perfil, {_whole('mes')} AS mes, {_whole('meta')} AS meta,
+typed AS (SELECT {tx('conta')} AS conta, {tx('canal_mkt')} AS canal_mkt, {tx('etapa')} AS etapa,
+                 {tx('perfil')} AS perfil, {_whole('mes')} AS mes, {_whole('meta')} AS meta,
                  CASE WHEN regexp_full_match(data, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
-                      THEN CAST(TRY_STRPTIME(data, '%d/%m/%Y') AS DATE) END AS data FROM targets),
+                      THEN CAST(TRY_STRPTIME(data, '{date_format}') AS DATE) END AS data FROM targets),
 month_targets AS (SELECT conta, CAST(year(data) AS VARCHAR) || '-' || lpad(CAST(mes AS VARCHAR), 2, '0') AS mes_ano,
                  perfil AS icp_score,
                  coalesce(sum(CASE WHEN etapa = 'LEAD' THEN meta ELSE 0 END), 0) AS meta_leads,
@@ -196,7 +226,13 @@ month_targets AS (SELECT conta, CAST(year(data) AS VARCHAR) || '-' || lpad(CAST(
           FROM typed WHERE canal_mkt = 'Email' GROUP BY ALL)
 """
 
-DAILY_METRICS_CORRECTED_SQL = _CLEAN_TYPED + ", " + _PIVOT_CORRECTED + """,
+
+_PIVOT_CORRECTED = _pivot(None, "%d/%m/%Y")
+_PIVOT_PARITY = _pivot("None", "%m/%d/%Y")
+
+def _daily_sql(clean: str, pivot: str, on_account: bool) -> str:
+    account = " AND d.account = p.conta" if on_account else ""
+    return clean + ", " + pivot + f""",
 daily AS (SELECT CAST(last_touch_date AS DATE) AS data_referencia, account_last_touch AS account,
                  icp_score, left(lead_type, 10) AS tipo_lead, country AS pais,
                  count(id) AS leads, count(DISTINCT email) AS emails_unicos,
@@ -206,8 +242,7 @@ daily AS (SELECT CAST(last_touch_date AS DATE) AS data_referencia, account_last_
           FROM clean WHERE last_touch_date IS NOT NULL GROUP BY ALL),
 j AS (SELECT d.*, strftime(d.data_referencia, '%Y-%m') AS mes_ano, p.meta_leads, p.meta_mql, p.meta_sal
       FROM daily d LEFT JOIN month_targets p
-        ON strftime(d.data_referencia, '%Y-%m') = p.mes_ano AND d.icp_score = p.icp_score
-       AND d.account = p.conta)
+        ON strftime(d.data_referencia, '%Y-%m') = p.mes_ano AND d.icp_score = p.icp_score{account})
 SELECT data_referencia, account, icp_score, tipo_lead, pais, leads, emails_unicos, mqls, sals,
        ultimo_horario_conversao,
        coalesce(meta_leads::DOUBLE / 30, 0) AS meta_leads_diaria,
@@ -225,4 +260,9 @@ WINDOW w AS (PARTITION BY mes_ano, account, icp_score, tipo_lead, pais ORDER BY
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+
+DAILY_METRICS_CORRECTED_SQL = _daily_sql(_clean_typed(None, "false"), _PIVOT_CORRECTED, True)
+DAILY_METRICS_SQL = _daily_sql(_clean_typed("None", "true"), _PIVOT_PARITY, False)
+
 TARGET_PIVOT_CORRECTED_SQL = "WITH " + _PIVOT_CORRECTED + "SELECT * FROM month_targets"
+TARGET_PIVOT_SQL = "WITH " + _PIVOT_PARITY + "SELECT * FROM month_targets"

@@ -45,6 +45,8 @@ def rows(records):
     (reports.hourly_lead_profile, reference_sql.HOURLY_LEAD_PROFILE_SQL),
     (delivery.daily_metrics_corrected, reference_sql.DAILY_METRICS_CORRECTED_SQL),
     (clean.target_pivot_corrected, reference_sql.TARGET_PIVOT_CORRECTED_SQL),
+    (clean.target_pivot, reference_sql.TARGET_PIVOT_SQL),
+    (delivery.daily_metrics, reference_sql.DAILY_METRICS_SQL),
 ])
 def test_job_matches_reference_sql(spark, data_root, sf, job, sql):
     d = f"{data_root}/{sf}"
