@@ -266,3 +266,34 @@ DAILY_METRICS_SQL = _daily_sql(_clean_typed("None", "true"), _PIVOT_PARITY, Fals
 
 TARGET_PIVOT_CORRECTED_SQL = "WITH " + _PIVOT_CORRECTED + "SELECT * FROM month_targets"
 TARGET_PIVOT_SQL = "WITH " + _PIVOT_PARITY + "SELECT * FROM month_targets"
+
+
+def _clean_table(null_text: str | None, flag_default: str, with_month: bool) -> str:
+    """The clean lead table's described columns for one preset."""
+    def tx(c):
+        return _text(c, null_text)
+
+    month = (", CASE WHEN regexp_full_match(created_month, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+             "THEN TRY_CAST(created_month AS DATE) END AS created_month") if with_month else ""
+    return f"""
+WITH t AS (SELECT *, {_tok('id')} AS tid FROM funnel_leads),
+first_rows AS (SELECT * FROM t WHERE tid IS NOT NULL AND tid <> ''
+               QUALIFY row_number() OVER (PARTITION BY tid ORDER BY src_file, src_line) = 1),
+typed AS (SELECT {tx('id')} AS id, {tx('email')} AS email,
+                 {_local_ts(_tok('last_touch_date'))} AS last_touch_date,
+                 {_tok('created_month')} AS created_month,
+                 {tx('account_last_touch')} AS account_last_touch,
+                 {tx('campaign_last_touch')} AS campaign_last_touch, {tx('icp_score')} AS icp_score,
+                 {tx('lead_type')} AS lead_type, {tx('country')} AS country,
+                 {_whole(_tok('qty_conversions'))} AS qty_conversions,
+                 {_flag(_tok('converted_to_mql'), flag_default)} AS converted_to_mql,
+                 {_flag(_tok('converted_to_sal'), flag_default)} AS converted_to_sal
+          FROM first_rows)
+SELECT id, email, last_touch_date{month}, account_last_touch, campaign_last_touch, icp_score,
+       lead_type, country, qty_conversions, converted_to_mql, converted_to_sal
+FROM typed
+"""
+
+
+CLEAN_FUNNEL_CORRECTED_SQL = _clean_table(None, "false", with_month=False)
+CLEAN_FUNNEL_SQL = _clean_table("None", "true", with_month=True)

@@ -16,7 +16,7 @@ def duck(data_dir, sql):
 
 def rows(records):
     def norm(v):
-        if v is None:
+        if v is None or v is pd.NA or v is pd.NaT:
             return None
         if isinstance(v, (dt.date, pd.Timestamp)):
             return str(pd.Timestamp(v))
@@ -47,6 +47,8 @@ def rows(records):
     (clean.target_pivot_corrected, reference_sql.TARGET_PIVOT_CORRECTED_SQL),
     (clean.target_pivot, reference_sql.TARGET_PIVOT_SQL),
     (delivery.daily_metrics, reference_sql.DAILY_METRICS_SQL),
+    (clean.clean_funnel_corrected, reference_sql.CLEAN_FUNNEL_CORRECTED_SQL),
+    (clean.clean_funnel, reference_sql.CLEAN_FUNNEL_SQL),
 ])
 def test_job_matches_reference_sql(spark, data_root, sf, job, sql):
     d = f"{data_root}/{sf}"
