@@ -297,3 +297,50 @@ FROM typed
 
 CLEAN_FUNNEL_CORRECTED_SQL = _clean_table(None, "false", with_month=False)
 CLEAN_FUNNEL_SQL = _clean_table("None", "true", with_month=True)
+
+
+def _pairs_ranked(clean_sql: str) -> str:
+    return f"""
+WITH clean AS ({clean_sql}),
+pairs AS (SELECT campaign_last_touch, icp_score, count(id) AS leads,
+                 count(*) FILTER (WHERE converted_to_mql) AS mqls,
+                 count(*) FILTER (WHERE converted_to_sal) AS sals
+          FROM clean WHERE campaign_last_touch IS NOT NULL GROUP BY ALL)
+SELECT campaign_last_touch, icp_score, leads, mqls, sals,
+       rank() OVER (ORDER BY leads DESC) AS rank_leads,
+       rank() OVER (ORDER BY mqls DESC) AS rank_mqls,
+       rank() OVER (ORDER BY sals DESC) AS rank_sals
+FROM pairs
+"""
+
+
+def _top_pairs(clean_sql: str) -> str:
+    return (f"SELECT * FROM ({_pairs_ranked(clean_sql)}) ORDER BY leads DESC, mqls DESC, sals DESC, "
+            "campaign_last_touch ASC NULLS LAST, icp_score ASC NULLS LAST LIMIT 5")
+
+
+CAMPAIGN_RANKS_SQL = _pairs_ranked(CLEAN_FUNNEL_CORRECTED_SQL)
+TOP_CAMPAIGNS_ALL_CORRECTED_SQL = _top_pairs(CLEAN_FUNNEL_CORRECTED_SQL)
+TOP_CAMPAIGNS_ALL_SQL = _top_pairs(CLEAN_FUNNEL_SQL)
+
+TOP_CAMPAIGNS_HR_SQL = f"""
+WITH clean AS ({CLEAN_FUNNEL_SQL})
+SELECT campaign_last_touch, count(id) AS leads_hr FROM clean
+WHERE lead_type = 'HR' AND campaign_last_touch IS NOT NULL
+GROUP BY campaign_last_touch ORDER BY leads_hr DESC, campaign_last_touch LIMIT 5
+"""
+
+CONTRACT_REPORT_SQL = f"""
+WITH clean AS ({CLEAN_FUNNEL_SQL}),
+c AS (SELECT count(*) FILTER (WHERE id IS NULL) AS null_id_count,
+             count(*) FILTER (WHERE email IS NULL) AS null_email_count,
+             count(*) FILTER (WHERE last_touch_date IS NULL) AS null_last_touch_date_count,
+             count(*) FILTER (WHERE icp_score IS NOT NULL AND icp_score NOT IN ('A','B','C','D'))
+               AS invalid_icp_score_count,
+             count(id) - count(DISTINCT id) AS duplicate_id_count
+      FROM clean)
+SELECT *, CASE WHEN null_id_count + null_email_count + null_last_touch_date_count
+                    + invalid_icp_score_count + duplicate_id_count > 0 THEN 'FAIL' ELSE 'PASS' END
+          AS validation_status
+FROM c
+"""

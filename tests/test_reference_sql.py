@@ -49,6 +49,11 @@ def rows(records):
     (delivery.daily_metrics, reference_sql.DAILY_METRICS_SQL),
     (clean.clean_funnel_corrected, reference_sql.CLEAN_FUNNEL_CORRECTED_SQL),
     (clean.clean_funnel, reference_sql.CLEAN_FUNNEL_SQL),
+    (delivery.campaign_ranks, reference_sql.CAMPAIGN_RANKS_SQL),
+    (delivery.top_campaigns_all_corrected, reference_sql.TOP_CAMPAIGNS_ALL_CORRECTED_SQL),
+    (delivery.top_campaigns_all, reference_sql.TOP_CAMPAIGNS_ALL_SQL),
+    (delivery.top_campaigns_hr, reference_sql.TOP_CAMPAIGNS_HR_SQL),
+    (refresh.contract_report, reference_sql.CONTRACT_REPORT_SQL),
 ])
 def test_job_matches_reference_sql(spark, data_root, sf, job, sql):
     d = f"{data_root}/{sf}"
