@@ -2,6 +2,7 @@
 under their names.  The tests run each statement and compare it with its Spark job."""
 
 from leadflow.functions.nulls import CSV_NULL_TOKENS
+from leadflow.schemas import FUNNEL_COLUMNS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in CSV_NULL_TOKENS)
 
@@ -344,3 +345,14 @@ SELECT *, CASE WHEN null_id_count + null_email_count + null_last_touch_date_coun
           AS validation_status
 FROM c
 """
+
+_PAIRS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM funnel_leads" for c in FUNNEL_COLUMNS)
+
+FUNNEL_COLUMN_PROFILE_SQL = f"""
+WITH u AS ({_PAIRS})
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value) = '') AS blanks,
+       count(DISTINCT value) AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM u GROUP BY column_name
+"""
