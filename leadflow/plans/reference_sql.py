@@ -112,15 +112,16 @@ FROM c
 _ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?"
 
 
-def _local_ts(c: str) -> str:
-    """ISO text at its offset (none or Z is UTC) as the wall clock at UTC-03:00."""
+def _local_ts(c: str, shift: str = " - INTERVAL 3 HOUR") -> str:
+    """ISO text at its offset (none or Z is UTC) as the wall clock at UTC-03:00 (or, with
+    no ``shift``, at UTC)."""
     off = f"regexp_extract({c}, '([+-][0-9]{{2}}):([0-9]{{2}})$', 1)"
     offm = f"regexp_extract({c}, '([+-][0-9]{{2}}):([0-9]{{2}})$', 2)"
     minutes = (f"CASE WHEN {off} = '' THEN 0 ELSE CAST({off} AS INTEGER) * 60 "
                f"+ sign(CAST({off} AS INTEGER)) * CAST({offm} AS INTEGER) END")
     wall = f"CAST(regexp_replace({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP)"
     return (f"CASE WHEN regexp_full_match({c}, '{_ISO}') THEN "
-            f"{wall} - to_minutes(CAST({minutes} AS BIGINT)) - INTERVAL 3 HOUR END")
+            f"{wall} - to_minutes(CAST({minutes} AS BIGINT)){shift} END")
 
 
 def _flag(c: str, default: str = "false") -> str:
@@ -356,3 +357,14 @@ SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS n
        count(DISTINCT value) AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_length
 FROM u GROUP BY column_name
 """
+
+LATE_ROWS_REPORT_SQL = f"""
+WITH r AS (SELECT src_file, {_tok('last_touch_date')} AS t FROM funnel_leads),
+d AS (SELECT src_file, CAST({_local_ts('t', '')} AS DATE) AS touch,
+             CAST(regexp_extract(src_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS export
+      FROM r)
+SELECT src_file, count(*) AS rows, count(*) FILTER (WHERE touch IS NULL) AS unparsed_rows,
+       count(*) FILTER (WHERE export - touch > 2) AS late_rows,
+       CAST(max(export - touch) AS BIGINT) AS max_delay_days
+FROM d GROUP BY src_file
+"""

@@ -55,6 +55,7 @@ def rows(records):
     (delivery.top_campaigns_hr, reference_sql.TOP_CAMPAIGNS_HR_SQL),
     (refresh.contract_report, reference_sql.CONTRACT_REPORT_SQL),
     (quality.funnel_column_profile, reference_sql.FUNNEL_COLUMN_PROFILE_SQL),
+    (quality.late_rows_report, reference_sql.LATE_ROWS_REPORT_SQL),
 ])
 def test_job_matches_reference_sql(spark, data_root, sf, job, sql):
     d = f"{data_root}/{sf}"
