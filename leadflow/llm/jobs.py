@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import byte_bpe, url_filter
+from leadflow.llm import byte_bpe, line_dedup, nearest, quality_rules, source_mix, url_filter
 
 # Allow and block entries (verdict, host, path) for the crawled hosts.
 URL_RULES = [
@@ -26,6 +26,35 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one, by inner product."""
+    return nearest.nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines before, lines dropped and a digest of what stays of every document, after removing
+    lines that at least ten documents share."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return (line_dedup.drop_common_lines(docs, min_documents=10)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")))
+
+
+def judge_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts and the verdict of line-first cleaning for every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.judge_documents(docs).drop("text", "clean_text").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_removed_lines")
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, source target and words taken of every document in a mix of sources weighing
+    5, 2 and 1 in turn."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return (source_mix.plan_copies(docs, weights=(5, 2, 1), max_copies=3)
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text they decode to.
 
