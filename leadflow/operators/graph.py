@@ -1,36 +1,48 @@
-"""Connected components of a bipartite id–key graph by min-label propagation."""
+"""Connected components by repeated star contraction."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node (``id``) with the smallest id of its component, where ids are
-    linked through shared ``key`` values of ``edges`` (id, key).
-
-    Each round sends every id's label to its keys (minimum per key) and back to the ids
-    (minimum per id): two aggregations with map-side combining, so a key shared by a huge
-    number of ids is pre-aggregated before its shuffle.  Labels are checkpointed to the
-    shared checkpoint folder every round, which bounds the lineage and lets a lost
-    executor be recovered from the last round.  Stops when no label changes."""
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    edges = edges.select("id", "key").distinct().checkpoint()
-    for i in range(max_iterations):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        id_label = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        new = (labels.join(id_label, "id", "left")
-               .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce("nl", "label") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.filter("_changed").count()
-        labels = new.drop("_changed")
-        log.info("component round %d: %d labels changed", i + 1, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Label every value that occurs in ``links`` (a, b) with the smallest of its component:
+    (node, label).  Null ends link nothing.
+
+    Each round points every node's larger neighbours, then its smaller ones, at the smallest
+    neighbour.  Distances shrink by a constant factor, so a chain of n links takes about
+    log n rounds, and the loop runs until a round changes nothing.  Minima are taken in every
+    task before they are shuffled, so a node with very many links costs its links once.
+    Each round is written to the checkpoint folder, from which a lost executor's work is
+    read again."""
+    stars = (links.filter("a is not null and b is not null and a != b")
+             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1_000_003)).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        stars = (large.join(least, "u")
+                 .select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
+                 .select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).filter("u != v").distinct().checkpoint())
+    return (stars.select(F.col("u").alias("node"), F.col("v").alias("label"))
+            .unionByName(stars.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node (``id``) with the smallest id of its component, where ids are linked
+    through shared ``key`` values of ``edges`` (id, key): (id, label).
+
+    Every id of a key is linked to the key's smallest id, so a key shared by very many ids
+    adds one link per id."""
+    edges = edges.select("id", "key").distinct()
+    first = edges.groupBy("key").agg(F.min("id").alias("first"))
+    labels = component_labels(edges.join(first, "key").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return (nodes.select("id").join(labels.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
