@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import byte_bpe, line_dedup, nearest, quality_rules, source_mix, url_filter
+from leadflow.llm import byte_bpe, line_dedup, nearest, ngram_join, quality_model, quality_rules, source_mix, url_filter
 
 # Allow and block entries (verdict, host, path) for the crawled hosts.
 URL_RULES = [
@@ -22,6 +22,12 @@ URL_RULES = [
 ]
 
 
+# Every fifth document, by a checksum of its id, is held out: no label of it is learned.
+FOLD = "crc32(cast(doc_id as string)) % 5"
+# Probability of good quality from which a document counts as good.
+GOOD = 0.3
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -31,6 +37,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labelled ones that
+    are not held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_model.fit_quality_model(docs, table(spark, data_dir, "labels"), fold=FOLD)
+    return (quality_model.score_documents(docs, model)
+            .select("doc_id", F.coalesce(F.expr(FOLD) == 0, F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= GOOD).cast("int").alias("predicted")))
+
+
 def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines before, lines dropped and a digest of what stays of every document, after removing
     lines that at least ten documents share."""
@@ -55,6 +71,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share at least 75% of their five-word shingles, linked into components."""
+    return ngram_join.similar_groups(table(spark, data_dir, "documents"), n=5, percent=75)
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text they decode to.
 
