@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import byte_bpe, line_dedup, nearest, ngram_join, quality_model, quality_rules, source_mix, url_filter
+from leadflow.llm import byte_bpe, line_dedup, nearest, ngram_join, page_text, quality_model, quality_rules, source_mix, url_filter
 
 # Allow and block entries (verdict, host, path) for the crawled hosts.
 URL_RULES = [
@@ -88,6 +88,13 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
 
 
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return (page_text.extract_pages(pages)
+            .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")))
+
+
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
