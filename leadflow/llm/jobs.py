@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import byte_bpe, line_dedup, nearest, ngram_join, page_text, quality_model, quality_rules, source_mix, url_filter
+from leadflow.llm import byte_bpe, line_dedup, nearest, ngram_join, page_text, personal_data, quality_model, quality_rules, source_mix, url_filter
 
 # Allow and block entries (verdict, host, path) for the crawled hosts.
 URL_RULES = [
@@ -37,6 +37,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("base_spans").cast("binary"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from the labelled ones that
     are not held out."""
