@@ -12,12 +12,12 @@ from leadflow.functions.parsing import (
     parse_local_timestamp, parse_utc_wall_clock, parse_whole_number,
 )
 from leadflow.functions.ratios import prorate, ratio
-from leadflow.functions.text import email_domain, normalize_email, text_or, truncate_label
+from leadflow.functions.text import email_domain, normalize_email, strip, text_or, truncate_label
 
 __all__ = [
     "CSV_NULL_TOKENS", "email_domain", "is_iso_datetime", "local_day", "month_key",
     "month_key_from_parts", "normalize_email", "null_tokens", "parse_day_month_year",
     "parse_flag", "parse_instant", "parse_iso_month", "parse_local_timestamp",
-    "parse_utc_wall_clock", "parse_whole_number", "prorate", "ratio", "text_or",
+    "parse_utc_wall_clock", "parse_whole_number", "prorate", "ratio", "strip", "text_or",
     "time_of_day", "truncate_label", "week_start",
 ]

@@ -19,7 +19,8 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 NUMERIC = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+WHOLE = r"^[+-]?(\d+(\.0*)?|\.0+)$"
+WHOLE_DIGITS = r"^([+-]?\d+)"
 DAY_MONTH_YEAR = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 # Local wall clock of the reports: UTC-03:00, a fixed offset without daylight saving.
@@ -30,20 +31,23 @@ def _c(name: str) -> str:
     return quote_ident(name)
 
 
-def is_iso_datetime_sql(c: str) -> str:
-    return f"coalesce({c} RLIKE {sql_regex(ISO_DATETIME)}, false)"
+def instant_sql(c: str) -> str:
+    """ISO date-time text as an instant, without an offset in UTC; NULL for other text and
+    for days, times and offsets that do not exist."""
+    zoned = f"CASE WHEN {c} RLIKE {sql_regex(ZONE_SUFFIX)} THEN {c} ELSE concat({c}, 'Z') END"
+    return f"CASE WHEN {c} RLIKE {sql_regex(ISO_DATETIME)} THEN try_cast({zoned} AS TIMESTAMP) END"
 
 
 def is_iso_datetime(name: str) -> Column:
-    """True when the text is an ISO date-time this package can read."""
-    return F.expr(is_iso_datetime_sql(_c(name)))
+    """True exactly when ``parse_local_timestamp`` reads the text."""
+    return F.expr(f"({instant_sql(_c(name))}) IS NOT NULL")
 
 
 def local_timestamp_sql(c: str, to_offset: str = LOCAL_OFFSET) -> str:
     zone = f"regexp_extract({c}, {sql_regex(ZONE_SUFFIX)}, 1)"
     source = f"CASE WHEN {zone} IN ('', 'Z') THEN '+00:00' ELSE {zone} END"
     wall = f"try_cast(regexp_replace({c}, {sql_regex(ZONE_SUFFIX)}, '') AS TIMESTAMP_NTZ)"
-    return (f"CASE WHEN {c} RLIKE {sql_regex(ISO_DATETIME)} THEN "
+    return (f"CASE WHEN ({instant_sql(c)}) IS NOT NULL THEN "
             f"convert_timezone({source}, {sql_string(to_offset)}, {wall}) END")
 
 
@@ -85,14 +89,15 @@ def parse_day_month_year(name: str, pattern: str) -> Column:
 
 def whole_number_sql(c: str) -> str:
     t = f"trim({c})"
-    dec = f"try_cast({t} AS DECIMAL(38,9))"
-    return (f"CASE WHEN {t} RLIKE {sql_regex(DECIMAL)} AND {dec} = floor({dec}) "
-            f"THEN try_cast({dec} AS BIGINT) END")
+    digits = f"regexp_extract({t}, {sql_regex(WHOLE_DIGITS)}, 1)"
+    return (f"CASE WHEN {t} RLIKE {sql_regex(WHOLE)} "
+            f"THEN try_cast(CASE WHEN {digits} = '' THEN '0' ELSE {digits} END AS BIGINT) END")
 
 
 def parse_whole_number(name: str) -> Column:
     """Whole-number text as bigint: ``'3'`` and ``'3.0'`` are 3; fractions such as
-    ``'2.5'`` or ``'1.250'`` and words give NULL."""
+    ``'2.5'``, ``'1.250'`` or ``'3.0000000001'`` and words give NULL.  The text decides, so no
+    digit is too far behind the point."""
     return F.expr(whole_number_sql(_c(name)))
 
 

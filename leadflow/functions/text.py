@@ -12,14 +12,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r\u00a0"))
+
+
 def truncate_label(c: Column | str, n: int = 10) -> Column:
     """First ``n`` characters, so labels sharing a prefix merge into one group."""
     return F.substring(_col(c), 1, n)
 
 
 def normalize_email(c: Column | str) -> Column:
-    """Trimmed, lower-cased e-mail; NULL when nothing is left."""
-    e = F.lower(F.trim(_col(c)))
+    """Lower-cased e-mail without surrounding white space; NULL when nothing is left."""
+    e = F.lower(strip(c))
     return F.when(e != "", e)
 
 
@@ -27,7 +32,7 @@ def email_domain(c: Column | str) -> Column:
     """Text after the last '@', trimmed and lower-cased; NULL without an '@'."""
     col = _col(c)
     return F.when(col.contains("@"),
-                  F.lower(F.trim(F.substring_index(col, "@", -1))))
+                  F.lower(strip(F.substring_index(col, "@", -1))))
 
 
 def text_or(name: str, null_text: str | None) -> Column:

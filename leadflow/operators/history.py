@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.operators.cleaning import keep_last, source_order
+from leadflow.operators.cleaning import keep_last
 from leadflow.schemas import FUNNEL_COLUMNS
 
 
@@ -18,15 +18,29 @@ def status_versions(rows: DataFrame, value_columns: list[str] | None = None) ->
     """Versioned history per id: in source order, a row starts a new version only when some
     value differs from the row before it (NULL equals NULL), which is the same as differing
     from the last kept version.  Adds ``version``, ``valid_until_file`` (file of the next
-    version) and ``is_current``.  One shuffle on the id; an id's rows are few."""
+    version) and ``is_current``.
+
+    Rows are compared and numbered within each file first.  Across files, an id has one small
+    row per file (a digest of its last values, a count of versions), so an id that fills many
+    files, such as a blank one, is never ordered in one task."""
     cols = value_columns or FUNNEL_COLUMNS
-    w = Window.partitionBy("id").orderBy(*source_order())
-    values = F.struct(*[F.col(c) for c in cols])
-    prev = F.lag(values).over(w)
-    kept = (rows.withColumn("_changed", prev.isNull() | ~values.eqNullSafe(prev))
-            .filter("_changed").drop("_changed"))
-    wk = Window.partitionBy("id").orderBy(*source_order())
-    nxt = F.lead("src_file").over(wk)
-    return (kept.withColumn("version", F.row_number().over(wk).cast("long"))
-            .withColumn("valid_until_file", nxt)
-            .withColumn("is_current", nxt.isNull()))
+    here = ["id", "src_file"]
+    in_file = Window.partitionBy(*here).orderBy("src_line")
+    over_files = Window.partitionBy("id").orderBy("src_file")
+    # NULLs are hashed as such, not skipped, so equal digests mean equal rows.
+    marked = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    rows = rows.withColumn("_digest", F.struct(F.xxhash64(*marked).alias("a"), F.xxhash64(F.lit(1), *marked).alias("b")))
+    before = (rows.groupBy(*here).agg(F.max_by("_digest", "src_line").alias("_last"))
+              .select(*here, F.lag("_last").over(over_files).alias("_before")))
+    kept = (rows.join(before, here).withColumn("_prev", F.coalesce(F.lag("_digest").over(in_file), F.col("_before")))
+            .filter(~F.col("_digest").eqNullSafe(F.col("_prev"))).drop("_prev", "_before", "_digest"))
+    later = Window.partitionBy("id").orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (kept.groupBy(*here).agg(F.count("*").alias("_n"))
+             .select(*here, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_earlier"),
+                     F.lead("src_file").over(over_files).alias("_next_file")))
+    following = F.coalesce(F.lead("src_file").over(in_file), F.col("_next_file"))
+    return (kept.join(files, here)
+            .withColumn("version", (F.row_number().over(in_file) + F.col("_earlier")).cast("long"))
+            .withColumn("valid_until_file", following)
+            .withColumn("is_current", following.isNull())
+            .drop("_earlier", "_next_file"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leadflow.functions import local_day, month_key, month_key_from_parts, prorate, ratio, truncate_label
 from leadflow.functions.calendar import format_seconds_of_day, seconds_of_day
-from leadflow.operators.joins import broadcast_if_small
 from leadflow.schemas import DAILY_METRICS_COLUMNS, STAGES
 
 DAILY_DIMS = ["data_referencia", "account", "icp_score", "tipo_lead", "pais"]
@@ -68,7 +67,7 @@ def join_targets(daily: DataFrame, pivot: DataFrame, on_account: bool) -> DataFr
     if on_account:
         cond = cond & (d["account"] == p["_conta"])
     # The pivot is bounded by accounts x months x profiles; checked before broadcasting.
-    return d.join(broadcast_if_small(p), cond, "left").drop("_conta", "_mes_ano", "_icp")
+    return d.join(p, cond, "left").drop("_conta", "_mes_ano", "_icp")
 
 
 def daily_metrics_frame(daily: DataFrame, pivot: DataFrame, on_account: bool,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from leadflow.functions import local_day, month_key, normalize_email, ratio
 from leadflow.operators.cleaning import drop_missing_key
 from leadflow.operators.graph import connected_components
-from leadflow.operators.joins import broadcast_if_small
 from leadflow.plans.clean import target_pivot_frame
 from leadflow.plans.common import clean_funnel_frame, raw_funnel, store
 from leadflow.presets import CORRECTED
@@ -102,7 +101,7 @@ def daily_leads_forecast(spark: SparkSession, data_dir: str, horizon: int = 30,
     piv = target_pivot_frame(spark, data_dir, CORRECTED).select(
         F.col("conta").alias("_a"), F.col("mes_ano").alias("_m"), F.col("icp_score").alias("_p"),
         "meta_leads")
-    fc = fc.join(broadcast_if_small(piv), (fc["account"] == piv["_a"]) & (fc["mes_ano"] == piv["_m"])
+    fc = fc.join(piv, (fc["account"] == piv["_a"]) & (fc["mes_ano"] == piv["_m"])
                  & (fc["icp_score"] == piv["_p"]), "left")
     return fc.select("account", "icp_score", "day", "forecast_leads", "mes_ano",
                      F.col("projected_month_leads").cast("double"),

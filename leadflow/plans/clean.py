@@ -16,8 +16,8 @@ CLEAN_FUNNEL_COLUMNS = [
 
 
 def clean_funnel_job(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    """Clean the lead rows and replace ``clean.clean_funnel`` with the typed table."""
-    return store(spark, data_dir).replace(clean_funnel_frame(spark, data_dir, preset), "clean", "clean_funnel")
+    """Clean the lead rows and replace the preset's ``clean.clean_funnel`` table."""
+    return store(spark, data_dir).replace(clean_funnel_frame(spark, data_dir, preset), "clean", preset.table("clean_funnel"))
 
 
 def clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def clean_funnel_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_targets_job(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    return store(spark, data_dir).replace(clean_targets_frame(spark, data_dir, preset), "clean", "clean_metas")
+    return store(spark, data_dir).replace(clean_targets_frame(spark, data_dir, preset), "clean", preset.table("clean_metas"))
 
 
 def clean_targets(spark: SparkSession, data_dir: str) -> DataFrame:

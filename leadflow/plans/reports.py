@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions import (
-    email_domain, local_day, month_key, normalize_email, ratio, truncate_label, week_start,
+    email_domain, local_day, month_key, normalize_email, ratio, strip, truncate_label, week_start,
 )
-from leadflow.operators.joins import broadcast_if_small
 from leadflow.operators.metrics import daily_rollup, funnel_counts
 from leadflow.operators.ranking import top_k_per_group
 from leadflow.operators.stats import approx_quantiles, exact_medians
@@ -55,8 +54,9 @@ def monthly_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     piv = target_pivot_frame(spark, data_dir, CORRECTED).select(
         F.col("mes_ano").alias("_m"), F.col("conta").alias("_a"), F.col("icp_score").alias("_p"),
         "meta_leads", "meta_mql", "meta_sal")
-    cond = ((act["mes_ano"] == piv["_m"]) & (act["account"] == piv["_a"])
-            & (act["icp_score"] == piv["_p"]))
+    # A missing account, month or profile is a value of its own and matches itself.
+    cond = (act["mes_ano"].eqNullSafe(piv["_m"]) & act["account"].eqNullSafe(piv["_a"])
+            & act["icp_score"].eqNullSafe(piv["_p"]))
     j = act.join(piv, cond, "full_outer")
 
     def z(c):
@@ -247,7 +247,7 @@ def email_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return (c.groupBy(email_domain("email").alias("domain"))
             .agg(F.count("id").alias("leads"),
-                 F.count_distinct(F.lower(F.trim("email"))).alias("distinct_emails"),
+                 F.count_distinct(F.lower(strip("email"))).alias("distinct_emails"),
                  F.count_if("converted_to_mql").alias("mqls"),
                  F.count_if("converted_to_sal").alias("sals")))
 
@@ -271,8 +271,8 @@ def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     piv = target_pivot_frame(spark, data_dir, CORRECTED).select(
         F.col("mes_ano").alias("_m"), F.col("conta").alias("_a"), F.col("icp_score").alias("_p"),
         "meta_leads")
-    j = g.join(broadcast_if_small(months), "mes_ano")
-    j = j.join(broadcast_if_small(piv), (j["mes_ano"] == piv["_m"]) & (j["account"] == piv["_a"])
+    j = g.join(months, "mes_ano")
+    j = j.join(piv, (j["mes_ano"] == piv["_m"]) & (j["account"] == piv["_a"])
                & (j["icp_score"] == piv["_p"]), "left")
     projected = F.col("leads_mtd") / F.col("days_elapsed") * F.col("_days_in_month")
     return j.select("mes_ano", "account", "icp_score", "days_elapsed", "leads_mtd",
@@ -297,12 +297,12 @@ def _join_marked(daily: DataFrame, piv: DataFrame) -> DataFrame:
     p = piv.select(F.col("conta").alias("_a"), F.col("mes_ano").alias("_m"),
                    F.col("icp_score").alias("_p"), "_matched")
     cond = (d["mes_ano"] == p["_m"]) & (d["icp_score"] == p["_p"]) & (d["account"] == p["_a"])
-    return d.join(broadcast_if_small(p), cond, "left")
+    return d.join(p, cond, "left")
 
 
-def approx_unique_emails_daily(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+def approx_unique_emails_daily(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
     """Distinct people per local day and account from HyperLogLog sketches (exact for small
-    counts, about 1.6% standard error for large ones at the default size).  Sketches are
+    counts, about 0.4% standard error for large ones at the default size).  Sketches are
     mergeable, so daily sketches can roll up to any period without rescanning leads."""
     df = _touched(_clean(spark, data_dir)).withColumn("_e", normalize_email("email"))
     return (df.groupBy(F.col("_day").alias("day"), F.col("account_last_touch").alias("account"))

@@ -22,6 +22,10 @@ class Preset:
     join_on_account: bool      # daily rows join the targets of their own account only
     append_daily: bool         # the daily table is appended to instead of reloaded
 
+    def table(self, name: str) -> str:
+        """Each preset writes tables of its own, so rows of the two never mix."""
+        return name if self.name == "parity" else f"{name}_{self.name}"
+
 
 PARITY = Preset("parity", null_text="None", flag_default=True,
                 target_date_format="M/d/yyyy", join_on_account=False, append_daily=True)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one comma-separated file with a header at ``path``, replacing an
     earlier file there in one rename.  Values holding commas, quotes or line breaks are
-    quoted.  Meant for bounded results (leaderboards): the rows meet in one task."""
+    quoted, surrounding blanks stay, and an empty text is written as ``""``, a NULL as nothing.  Meant for bounded results (leaderboards): the rows meet in one task."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
     (df.coalesce(1).write.option("header", True).option("escape", '"')
-     .option("quoteAll", False).csv(tmp))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(tmp))
     hpath = jvm.org.apache.hadoop.fs.Path
     fs = hpath(tmp).getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(hpath(tmp)) if s.getPath().getName().startswith("part-")]
@@ -31,4 +31,6 @@ def write_single_csv(df: DataFrame, path: str) -> str:
 
 
 def read_header_csv(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    """Read back what ``write_single_csv`` wrote, empty texts and NULLs kept apart."""
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("emptyValue", "").csv(path))

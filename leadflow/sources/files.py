@@ -33,19 +33,19 @@ def read_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _csv_reader(spark: SparkSession, schema):
     # Every field is read as text; the empty field arrives as NULL, which is also one of
-    # the CSV NULL tokens applied later.  Quoted fields may hold commas and quotes.
+    # the CSV NULL tokens applied later.  Quoted fields may hold commas, quotes and line
+    # breaks, so a file is read by one task; exports are daily files of bounded size.
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("mode", "PERMISSIVE"))
+            .option("mode", "PERMISSIVE").option("multiLine", True))
 
 
 def read_export_csv(spark: SparkSession, paths: str | list[str], base_dir: str = "") -> DataFrame:
     """Read lead export CSV files with the declared text schema and record, per row, the
     export file (relative to ``base_dir``) and its line number (the header is line 1).
 
-    Line numbers follow the order rows are read from each file: Spark splits a file into
-    blocks read in order, so ``(block start, position in the task)`` sorts a file's rows.
-    Only the rows of one file meet in one window partition.  A quoted value spanning
-    several lines counts as one line."""
+    Line numbers follow the order in which the file's one task reads its rows.  Only the rows
+    of one file meet in one window partition.  A record whose quoted values span several lines
+    counts as one line."""
     df = _csv_reader(spark, raw_funnel_schema(with_source=False)).csv(paths)
     base = base_dir.rstrip("/") + "/" if base_dir else ""
     path = F.col("_metadata.file_path")
@@ -54,9 +54,8 @@ def read_export_csv(spark: SparkSession, paths: str | list[str], base_dir: str =
     src = (F.when(path.contains(base), F.substring_index(path, base, -1)).otherwise(path)
            if base else path)
     df = (df.withColumn("src_file", src)
-            .withColumn("_block", F.col("_metadata.file_block_start"))
             .withColumn("_pos", F.monotonically_increasing_id()))
-    w = Window.partitionBy("src_file").orderBy("_block", "_pos")
+    w = Window.partitionBy("src_file").orderBy("_pos")
     return (df.withColumn("src_line", F.row_number().over(w).cast("long") + 1)
               .select(*FUNNEL_COLUMNS, *SOURCE_COLUMNS))
 

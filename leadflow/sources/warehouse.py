@@ -6,8 +6,8 @@ A table is a folder of immutable Parquet snapshots plus a numbered commit log::
     <root>/<layer>/<table>/_commits/00000000000000000001.json
 
 A commit file lists the snapshots that make up the table and its schema.  Readers take the
-highest commit.  A writer first writes its snapshot completely, then creates the next
-commit file with create-if-absent, which the file system performs atomically; a job that
+highest commit.  A writer first writes its snapshot completely, then the commit file
+under another name, and renames that to the next number without overwriting; a job that
 fails before that leaves the table exactly as it was, never empty or partial.  ``replace``
 commits only the new snapshot, ``append`` commits the previous snapshots plus the new one.
 All file operations go through Hadoop's FileSystem API, so the same code runs on local disk,
@@ -65,13 +65,23 @@ class TableStore:
         return n, json.loads(text)
 
     def _commit(self, layer: str, name: str, number: int, entry: dict) -> None:
-        p = f"{self.location(layer, name)}/_commits/{number:020d}.json"
-        fs = self._fs(p)
-        out = fs.create(self._path(p), False)  # fails if another writer took this number
+        folder = f"{self.location(layer, name)}/_commits"
+        aside, final = f"{folder}/{uuid.uuid4().hex}.tmp", f"{folder}/{number:020d}.json"
+        out = self._fs(aside).create(self._path(aside), False)
         try:
             out.write(bytearray(json.dumps(entry).encode("utf-8")))
         finally:
             out.close()
+        # The complete file takes its place at once; fails if another writer took the number.
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.NONE
+        context = hadoop.FileContext.getFileContext(self._path(final).toUri(), self._conf)
+        try:
+            context.rename(self._path(aside), self._path(final), options)
+        except Exception:
+            self._fs(aside).delete(self._path(aside), False)  # the file written above
+            raise
 
     # -- public API ------------------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
@@ -89,11 +99,11 @@ class TableStore:
         w.parquet(f"{self.location(layer, name)}/{snap}")
         return snap
 
-    def _commit_next(self, layer: str, name: str, make_entry, attempts: int = 5) -> None:
+    def _commit_next(self, layer: str, name: str, make_entry) -> None:
         """Commit ``make_entry(previous entry)`` as the next version.  When a concurrent
         writer took that version number first, rebuild the entry on top of its commit and
         try the following number."""
-        for _ in range(attempts):
+        while True:
             n, entry = self._latest_commit(layer, name)
             try:
                 self._commit(layer, name, n + 1, make_entry(entry))
@@ -101,7 +111,6 @@ class TableStore:
             except Exception as e:  # the create-if-absent lost the race
                 if "FileAlreadyExists" not in str(e) and "already exists" not in str(e):
                     raise
-        raise RuntimeError(f"could not commit {layer}.{name}: too many concurrent writers")
 
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish ``df`` as the whole content of the table and return the table."""
@@ -123,20 +132,20 @@ class TableStore:
         """Replace only the partitions ``column = v`` for ``v`` in ``values`` with the rows
         of ``df`` (which must hold rows of those partitions only; a listed partition with
         no rows is removed).  Other partitions keep their files; one atomic commit."""
-        n, entry = self._latest_commit(layer, name)
-        parts = dict(entry.get("partitions", {})) if entry else {}
         snap = self._write_snapshot(df, layer, name, partition_by=[column])
-        for v in values:
-            parts.pop(f"{column}={v}", None)
         snap_path = f"{self.location(layer, name)}/{snap}"
         fs = self._fs(snap_path)
-        for st in fs.listStatus(self._path(snap_path)):
-            d = st.getPath().getName()
-            if st.isDirectory() and d.startswith(f"{column}="):
-                parts[d] = f"{snap}/{d}"
+        written = {s.getPath().getName() for s in fs.listStatus(self._path(snap_path)) if s.isDirectory()}
+        written = {d: f"{snap}/{d}" for d in written if d.startswith(f"{column}=")}
+        gone = {f"{column}={v}" for v in values}
         schema = df.drop(column).schema
-        self._commit(layer, name, n + 1, {"snapshots": sorted(parts.values()), "partitions": parts,
-                                          "schema": schema.json(), "mode": "partitions"})
+
+        def entry_after(entry: dict | None) -> dict:
+            parts = {d: p for d, p in (entry or {}).get("partitions", {}).items() if d not in gone} | written
+            return {"snapshots": sorted(parts.values()), "partitions": parts,
+                    "schema": schema.json(), "mode": "partitions"}
+
+        self._commit_next(layer, name, entry_after)
         return self.read(layer, name)
 
     def create_if_missing(self, layer: str, name: str, schema: T.StructType) -> None:
