@@ -71,10 +71,11 @@ def daily_leads_forecast(spark: SparkSession, data_dir: str, horizon: int = 30,
     last local day in the data, at each group's average over the trailing window (days
     without leads count 0), and project each forecast month's total against its lead
     target."""
+    checkpoint_dir(spark)
     clean = clean_funnel_frame(spark, data_dir, CORRECTED).filter(F.col("last_touch_date").isNotNull())
     daily = (clean.groupBy(F.col("account_last_touch").alias("account"), "icp_score",
                            local_day("last_touch_date").alias("day"))
-             .agg(F.count("id").alias("leads")))
+             .agg(F.count("id").alias("leads")).checkpoint())
     last = daily.agg(F.max("day").alias("d")).first()["d"]
     if last is None:
         return spark.createDataFrame([], "account string, icp_score string, day date, "

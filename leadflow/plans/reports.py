@@ -17,6 +17,7 @@ from leadflow.operators.stats import approx_quantiles, exact_medians
 from leadflow.plans.clean import target_pivot_frame
 from leadflow.plans.common import clean_funnel_frame
 from leadflow.presets import CORRECTED
+from leadflow.session import checkpoint_dir
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +163,10 @@ def rolling_7day_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     The span (two dates) is a one-row aggregate; the calendar is generated per account and
     left-joined to the daily counts, then a seven-row frame sums each day and the six
     before it."""
+    checkpoint_dir(spark)
     df = _touched(_clean(spark, data_dir))
     daily = (df.groupBy(F.col("account_last_touch").alias("account"), F.col("_day").alias("day"))
-             .agg(F.count("id").alias("leads_day"), F.count_if("converted_to_mql").alias("mqls_day")))
+             .agg(F.count("id").alias("leads_day"), F.count_if("converted_to_mql").alias("mqls_day")).checkpoint())
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if span["lo"] is None:
         return daily.select("account", "day", "leads_day", "mqls_day",
@@ -220,9 +222,11 @@ def hr_leads_daily(spark: SparkSession, data_dir: str, hr_label: str = "HR") ->
                     "campaign_last_touch")
          .agg(F.count_if(F.col("lead_type") == hr_label).alias("hr_leads"),
               F.count("id").alias("_leads")))
-    w = Window.partitionBy("day", "account")
-    return (g.withColumn("hr_share", ratio(F.sum("hr_leads").over(w), F.sum("_leads").over(w)))
-            .filter(F.col("hr_leads") > 0).drop("_leads"))
+    # Totals are summed again rather than windowed, so a day's campaigns need not meet in one task.
+    total = g.groupBy(F.col("day").alias("_d"), F.col("account").alias("_a")).agg(
+        F.sum("hr_leads").alias("_hr"), F.sum("_leads").alias("_all"))
+    return (g.filter(F.col("hr_leads") > 0).join(total, (F.col("day") == F.col("_d")) & F.col("account").eqNullSafe(F.col("_a")))
+            .select("day", "account", "campaign_last_touch", "hr_leads", ratio("_hr", "_all").alias("hr_share")))
 
 
 def campaign_profile_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,10 +266,11 @@ def touch_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end leads projected from month-to-date pace, against the monthly target."""
+    checkpoint_dir(spark)
     df = _touched(_clean(spark, data_dir)).withColumn("mes_ano", month_key("_day"))
     g = (df.groupBy("mes_ano", F.col("account_last_touch").alias("account"), "icp_score")
-         .agg(F.count("id").alias("leads_mtd")))
-    months = df.groupBy("mes_ano").agg(F.max("_day").alias("_last"))
+         .agg(F.count("id").alias("leads_mtd"), F.max("_day").alias("_day")).checkpoint())
+    months = g.groupBy("mes_ano").agg(F.max("_day").alias("_last"))
     months = months.select("mes_ano", F.dayofmonth("_last").cast("int").alias("days_elapsed"),
                            F.dayofmonth(F.last_day("_last")).alias("_days_in_month"))
     piv = target_pivot_frame(spark, data_dir, CORRECTED).select(
