@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -64,3 +64,14 @@ def warehouse_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the warehouse for one run of a job."""
     return f"{warehouse_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder of the warehouse and read back.
+
+    For loops that join a table with itself: a checkpoint cuts the lineage too, but keeps the
+    planner's size estimate, which every join multiplies until planning stalls.  A stored table
+    has the size of its files."""
+    folder = fresh_dir(df.sparkSession, "steps")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
