@@ -3,7 +3,7 @@
 Global orders of all n-grams arrange every set as a path in a prefix tree.  The first
 ``DEPTH`` n-grams of a path name the subtree that a document falls into, and alike sets fall
 into a common subtree of at least one of ``ORDERS`` trees: two sets of similarity 0.75 miss
-each other in all of them with a chance of 4 in a billion.  Within a subtree, sets are stored
+each other in all of them with a chance of one in ten million.  Within a subtree, sets are stored
 as a trie over ranges of one global order and compared by a single traversal that shares the
 overlap of common beginnings and leaves branches that can no longer reach the threshold."""
 
@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 
 from leadflow.llm import text_arrays
 from leadflow.operators.graph import component_labels
+from leadflow.session import stored
 
-ORDERS, DEPTH = 72, 5
+ORDERS, DEPTH = 60, 5
 # A set is stored in the trie as this many runs of the global order.
 RANGES = 8
 _draw = np.random.default_rng(5)
@@ -130,7 +131,7 @@ def _describe(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).mapInArrow(run, schema)
 
 
-def _stored_sets(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
+def _packed_sets(docs: DataFrame, text: str, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for grams, bounds in gram_sets(batch.column(0), n):
@@ -141,6 +142,19 @@ def _stored_sets(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     return docs.select(text).mapInArrow(run, "node long, grams binary").dropDuplicates(["node"])
 
 
+def _grams_alone(sets: DataFrame) -> DataFrame:
+    """Per node the number of its n-grams that no other of these sets has: (node, alone)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, grams in zip(batch.column(0), batch.column(1)):
+                grams = np.frombuffer(grams.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(grams), node.as_py()))], names=["gram", "node"])
+
+    return (sets.select("node", "grams").mapInArrow(run, "gram long, node long")
+            .groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
+            .groupBy("node").agg(F.count("*").alias("alone")))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are alike.  Within a batch of rows, the sets paired with one
     document form a trie that this document's set traverses once."""
@@ -169,45 +183,69 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "
     one n-gram; a null text and one without words link with nothing.  Repeated rows return
     repeatedly, in one component.
 
-    Documents with equal sets are one node from the start.  In each subtree all nodes are
-    compared with a pivot; nodes that links have joined by then need no further comparison,
-    and what is left is compared with eight times as many pivots, until every pair is either
-    joined or compared.  A group of very many near copies therefore costs one comparison per
-    copy and subtree pivot, not one per pair, and no group is gathered in a task."""
-    described = _describe(docs, doc_id, text, n).checkpoint()
-    nodes = (described.filter("n_shingles > 0").groupBy("node", "n_shingles")
+    Documents with equal sets are one node from the start.  First, every node is compared with one
+    pivot, the smallest node it meets in any subtree: this joins groups of near copies at one
+    comparison per copy.  Joined nodes need no further comparison.  Where a subtree still holds
+    separate nodes, all are compared with a pivot that then leaves it, next with eight times as
+    many, until every pair of the subtree is either joined or compared.  N-grams that no other of the
+    remaining sets has bound what a node can share: pairs that cannot reach the threshold even
+    with all the rest are not compared.  No group is gathered in a task, and no pair is skipped
+    without such a proof.  Subtrees and pivots are stored before nodes are joined to
+    them, so that Spark can split the partition of a subtree that very many nodes share."""
+    described = stored(_describe(docs, doc_id, text, n))
+    nodes = (described.filter("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("size"))
              .agg(F.min("id").alias("id"), F.first("trees").alias("trees")))
-    placed = nodes.select(F.explode("trees").alias("tree"), "node", F.col("n_shingles").alias("size"), "id")
-    crowded = placed.groupBy("tree").count().filter("count > 1").select("tree")
-    open_ = placed.join(crowded, "tree").checkpoint()
-    wanted = open_.select(F.col("id").alias("_id")).distinct()
-    sets = _stored_sets(docs.join(wanted.hint("shuffle_hash"), docs[doc_id] == F.col("_id"), "left_semi"),
-                        doc_id, text, n).checkpoint()
-    open_ = open_.select("tree", "node", "size", F.col("node").alias("label"))
-    links, labels, pivots = None, None, 1
-    while True:
-        apart = open_.groupBy("tree").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo != hi").select("tree")
-        open_ = open_.join(apart, "tree").checkpoint()
-        if open_.isEmpty():
-            break
-        chosen = (open_.groupBy("tree", F.pmod("node", F.lit(pivots)).alias("part"))
-                  .agg(F.min(F.struct("node", "size", "label")).alias("p")).select("tree", "p"))
-        pairs = (open_.join(chosen, "tree")
+    placed = nodes.select(F.explode("trees").alias("tree"), "node")
+    crowded = stored(placed.groupBy("tree").count().filter("count > 1").select("tree"))
+    open_ = stored(placed.join(crowded.hint("shuffle_hash"), "tree"))
+    # Labels name a node that the labelled one is connected to.
+    labels = stored(nodes.select("node", "size", "id").join(open_.select("node").distinct(), "node")
+                    .select("*", F.col("node").alias("label"), F.col("size").alias("common")))
+    ids = labels.select(F.col("id").alias("_id")).distinct()
+    sets = stored(_packed_sets(docs.join(ids.hint("shuffle_hash"), docs[doc_id] == F.col("_id"), "left_semi"), text, n))
+    links, pivots = None, 0
+    while not open_.isEmpty():
+        placed = open_.join(labels.drop("id"), "node")
+        apart = (placed.groupBy("tree").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.min("size").alias("least"))
+                 .filter("lo != hi").select("tree", "least"))
+        # A node that could not even be alike the smallest set of its subtree leaves it.
+        placed = stored(placed.join(stored(apart), "tree")
+                        .filter((100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("least"))).drop("least"))
+        if pivots == 1:
+            rest = placed.select("node").distinct()
+            alone = stored(_grams_alone(sets.join(rest, "node", "left_semi")))
+            labels = stored(labels.join(alone, "node", "left")
+                            .withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone"))
+            placed = placed.drop("common").join(labels.select("node", "common"), "node")
+        # The set with the fewest n-grams of its own is the likeliest centre of a group of copies.
+        central = F.struct((F.col("size") - F.col("common")).alias("alone"), "node", "size", "label", "common")
+        chosen = stored(placed.groupBy("tree", F.pmod("node", F.lit(max(pivots, 1))).alias("part"))
+                        .agg(F.min(central).alias("p")).select("tree", "p"))
+        pairs = (placed.join(chosen, "tree")
                  .filter((F.col("label") != F.col("p.label"))
-                         & (100 * F.least("size", "p.size") >= percent * F.greatest("size", "p.size")))
-                 .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b")).distinct())
-        found = _verified(pairs, sets, percent).checkpoint()
+                         & (100 * F.least("size", "p.size") >= percent * F.greatest("size", "p.size"))
+                         & ((100 + percent) * F.least("common", "p.common") >= percent * (F.col("size") + F.col("p.size"))))
+                 .select("node", F.col("p.node").alias("pivot")))
+        if not pivots:
+            pairs = pairs.groupBy("node").agg(F.min("pivot").alias("pivot"))
+        pairs = pairs.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
+        found = stored(_verified(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
-        labels = component_labels(links).checkpoint()
-        compared = chosen.select("tree", F.col("p.node").alias("node"))
-        open_ = (open_.drop("label").join(compared, ["tree", "node"], "left_anti")
-                 .join(labels, "node", "left").select("tree", "node", "size", F.coalesce("label", "node").alias("label")))
-        pivots *= 8
+        reached = (found.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
+                   .select(F.col("l.a").alias("from"), F.col("l.b").alias("node"))
+                   .join(labels.select(F.col("node").alias("from"), "label"), "from").groupBy("node").agg(F.min("label").alias("new")))
+        labels = stored(labels.join(reached, "node", "left")
+                        .select("node", "size", "id", F.least("label", "new").alias("label"), "common"))
+        open_ = placed.select("tree", "node")
+        if pivots:
+            open_ = open_.join(chosen.select("tree", F.col("p.node").alias("node")), ["tree", "node"], "left_anti")
+        pivots = 8 * pivots or 1
     groups = nodes.select("node", F.col("id").alias("first"))
-    if labels is not None:
-        groups = groups.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
-        least = groups.groupBy("label").agg(F.min("first").alias("least"))
-        groups = groups.join(least, "label").select("node", F.col("least").alias("first"))
+    if links is not None:
+        members = component_labels(links).join(labels.select("node", "id"), "node")
+        least = members.groupBy("label").agg(F.min("id").alias("least"))
+        groups = (groups.join(members.join(least, "label").select("node", "least"), "node", "left")
+                  .select("node", F.coalesce("least", "first").alias("first")))
     return (described.join(groups, "node", "left")
             .select(F.col("id").alias(doc_id), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("id")).alias("component_id")))
