@@ -31,12 +31,14 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     an empty text.  Other columns stay, columns with the added names are replaced.
 
     Lines are counted by hash, with partial counts in every task, so a line that fills a
-    third of all documents moves as one row per task.  What returns to a document is only the
+    third of all documents moves as one row per task.  The common hashes are stored before lines
+    are looked up in them: so the join stands alone, and Spark splits its large partitions.  What
+    returns to a document is only the
     list of its dropped positions; the text moves once, to meet that list."""
     counted = (docs.select(F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("k"))
                .filter(F.col("k").isNotNull())
                .groupBy("k.h1", "k.h2").count()
-               .filter(F.col("count") >= min_documents).select("h1", "h2"))
+               .filter(F.col("count") >= min_documents).select("h1", "h2").checkpoint())
     row = dict(zip(("_d1", "_d2"), wide_hash(F.col(doc_id), F.col(text))))
     dropped = (docs.select(*[c.alias(n) for n, c in row.items()], F.posexplode(_line_keys(F.col(text))).alias("_pos", "_k"))
                .select("_d1", "_d2", "_pos", F.col("_k.h1").alias("h1"), F.col("_k.h2").alias("h2"))
