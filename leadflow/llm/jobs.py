@@ -73,7 +73,7 @@ def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and the verdict of line-first cleaning for every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality_rules.judge_documents(docs).drop("text", "clean_text").select(
+    return quality_rules.judge_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_removed_lines")
 
