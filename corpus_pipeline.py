@@ -27,8 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share; a document may end up empty but stays."""
-    cleaned = line_dedup.drop_common_lines(docs, min_documents=10)
+    """Remove lines that ten or more different documents share; a document may end up empty but stays.
+
+    Copies count as one document: the next stage keeps one of them, which needs its text."""
+    cleaned = line_dedup.drop_common_lines(docs, min_documents=10, count_copies=False)
     changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
     return cleaned.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 

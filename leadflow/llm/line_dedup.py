@@ -22,12 +22,13 @@ def _line_keys(text: Column) -> Column:
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "text",
-                      doc_id: str = "doc_id") -> DataFrame:
+                      doc_id: str = "doc_id", count_copies: bool = True) -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept_text``: the text without every line whose key
     occurs in at least ``min_documents`` documents.
 
-    Each row counts as one document, and a line repeated within it counts once.  Blank lines
-    stay.  A null or empty text is one empty line; a document that loses all its lines keeps
+    Each row counts as one document, and a line repeated within it counts once.  Without
+    ``count_copies``, documents with the same lines count as one together, so that a text does
+    not lose its lines for being copied often.  Blank lines stay.  A null or empty text is one empty line; a document that loses all its lines keeps
     an empty text.  Other columns stay, columns with the added names are replaced.
 
     Lines are counted by hash, with partial counts in every task, so a line that fills a
@@ -35,7 +36,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     are looked up in them: so the join stands alone, and Spark splits its large partitions.  What
     returns to a document is only the
     list of its dropped positions; the text moves once, to meet that list."""
-    counted = (docs.select(F.explode(F.array_distinct(_line_keys(F.col(text)))).alias("k"))
+    lines = docs.select(F.array_distinct(_line_keys(F.col(text))).alias("ks"))
+    counted = ((lines if count_copies else lines.distinct()).select(F.explode("ks").alias("k"))
                .filter(F.col("k").isNotNull())
                .groupBy("k.h1", "k.h2").count()
                .filter(F.col("count") >= min_documents).select("h1", "h2").checkpoint())

@@ -50,3 +50,12 @@ def test_null_rows_pass_through(spark, tmp_path):
     spark.createDataFrame([(1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "a", 0)], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0  # texts without words weigh nothing in the mix
+
+
+def test_a_text_with_many_copies_is_kept_once(spark):
+    text = "\n".join(f"Line {i} of a text that many sites copied word for word" for i in range(8))
+    rows = [(i, text + "\nOn every page", "en", "a", 0) for i in range(12)] + [(20 + i, f"Own words {i}\nOn every page", "en", "a", 0) for i in range(9)]
+    lines = corpus_pipeline.drop_common_lines(spark, spark.createDataFrame(rows, COLUMNS), "").checkpoint()
+    assert {r.text for r in lines.collect()} == {text, *(f"Own words {i}" for i in range(9))}
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, lines, "").filter("doc_id < 20")
+    assert [(r.doc_id, r.text) for r in kept.collect()] == [(0, text)]
