@@ -36,10 +36,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies, once."""
-    groups = ngram_join.similar_groups(docs, n=5, percent=75)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of every group of near copies, once.
+
+    Documents without an id take part under a number made from their text, which is above usual
+    ids: one of them stays where no near copy has an id."""
+    number = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    named = docs.withColumn("_number", F.coalesce("doc_id", number.cast(docs.schema["doc_id"].dataType)))
+    groups = ngram_join.similar_groups(named, n=5, percent=75, doc_id="_number")
+    first = groups.filter("_number = component_id").select("_number").distinct()
+    return named.join(first.hint("shuffle_hash"), "_number", "left_semi").dropDuplicates(["_number", "text"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -59,3 +59,12 @@ def test_a_text_with_many_copies_is_kept_once(spark):
     assert {r.text for r in lines.collect()} == {text, *(f"Own words {i}" for i in range(9))}
     kept = corpus_pipeline.keep_one_of_near_copies(spark, lines, "").filter("doc_id < 20")
     assert [(r.doc_id, r.text) for r in kept.collect()] == [(0, text)]
+
+
+def test_documents_without_an_id_stay_once(spark):
+    texts, _ = crawl()
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[2]), (None, texts[2]), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted(
+        [("None", texts[0]), ("None", texts[1]), ("5", texts[2]), ("None", "None")])
