@@ -51,6 +51,17 @@ def test_history_after_a_stop_before_the_file_record(spark, folder, monkeypatch)
     assert as_rows(got) == as_rows(whole.select(got.columns))
 
 
+def test_history_takes_in_a_file_that_arrives_late(spark, folder, tmp_path):
+    rows = spark.read.parquet(f"{folder}/funnel_leads.parquet")
+    (tmp_path / "late").mkdir()
+    late = f"{tmp_path}/late/funnel_leads.parquet"
+    rows.filter(rows.src_file != FILES[1]).write.parquet(late)
+    assert incremental.lead_status_history(spark, f"{tmp_path}/late").filter("id = 'p'").count() == 3
+    rows.filter(rows.src_file == FILES[1]).write.mode("append").parquet(late)
+    got = incremental.lead_status_history(spark, f"{tmp_path}/late")
+    assert as_rows(got) == as_rows(status_versions(rows).select(got.columns)) and got.filter("id = 'p'").count() == 4
+
+
 def test_daily_table_after_a_stop_between_its_commits(spark, folder, monkeypatch):
     stop_once(monkeypatch, TableStore, "replace_partitions")
     with pytest.raises(Stopped):
