@@ -97,8 +97,9 @@ def add_words(words: Words, number: int, text: str, spans: list[tuple[str, int,
     """Add the marked words of a text, labelled with the pattern spans that they overlap.
 
     Words next to each other are tied; so is every word to the next one with the same digits
-    (four or more) or, if it has letters, the same letters and digits: ties grow with the
-    words, not with their pairs."""
+    (four or more, of which the last seven count: a number may return without its prefix) or,
+    if it has letters, the same letters and digits: ties grow with the words, not with their
+    pairs."""
     spans = sorted(spans, key=lambda s: s[1])
     last_of: dict[str, int] = {}
     s, before = 0, -1
@@ -107,9 +108,9 @@ def add_words(words: Words, number: int, text: str, spans: list[tuple[str, int,
         while s < len(spans) and spans[s][2] <= start:
             s += 1
         label = LABELS.index(spans[s][0]) if s < len(spans) and spans[s][1] < end else 0
-        core = m.group()[:200].lower()
+        core = m.group().lower()
         digits = "".join(c for c in core if c in "0123456789")
-        shape = _RUNS.sub(lambda r: "9" if r.group()[0].isdigit() else "a", core)[:12]
+        shape = _RUNS.sub(lambda r: "9" if r.group()[0].isdigit() else "a", core[:200])[:12]
         left, right = text[max(0, start - 24):start].split(), text[end:end + 24].split()
         i = len(words.text)
         words.text.append(number)
@@ -123,7 +124,7 @@ def add_words(words: Words, number: int, text: str, spans: list[tuple[str, int,
             words.near.append((before, i))
         before = i
         letters = "".join(c for c in core if c.isalnum())
-        for key in ([digits] if len(digits) >= 4 else []) + ([letters] if len(letters) >= 6 and letters != digits else []):
+        for key in ([digits[-7:]] if len(digits) >= 4 else []) + ([letters] if len(letters) >= 6 and letters != digits else []):
             if key in last_of:
                 words.skip.append((last_of[key], i))
             last_of[key] = i
