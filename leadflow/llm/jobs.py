@@ -10,7 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import byte_bpe, line_dedup, nearest, ngram_join, page_text, personal_data, quality_model, quality_rules, source_mix, url_filter
+from leadflow.llm import (
+    byte_bpe, centroids, filter_audit, line_dedup, nearest, ngram_join, packing, page_text, personal_data, quality_model,
+    quality_rules, source_mix, url_filter,
+)
+from leadflow.session import stored
 
 # Allow and block entries (verdict, host, path) for the crawled hosts.
 URL_RULES = [
@@ -114,3 +118,26 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 2,048 tokens, with checksums of its ids.
+
+    The vocabulary file lies in the folder that ``TOKENIZER_DIR`` names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.cut_documents(table(spark, data_dir, "documents"), path, capacity=2048)
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return (packing.place_pieces(pieces, capacity=2048)
+            .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty groups of like vectors, after five rounds of exact k-means."""
+    found = centroids.cluster_vectors(table(spark, data_dir, "embeddings"), k=40, rounds=5)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
