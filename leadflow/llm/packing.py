@@ -6,7 +6,9 @@ from its length and its number among the documents of that length."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -22,39 +24,58 @@ from tokenizers import Tokenizer
 # Pieces of one length that are numbered in one task, about.
 RUN_PIECES = 20_000
 # Words whose token ids a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+# A single mark that ends a word; after a letter or digit it is encoded by itself.
+CLOSING_MARK = re.compile(rb"[,.;:!?](?<=[A-Za-z0-9].)(?=\s|$)")
 
 
 class Encoder:
     """Token ids of texts as packed 32-bit integers.
 
-    Vocabularies that drop white space encode each word by itself.  For these, every different
-    word is encoded once and remembered; for others, whole texts are encoded."""
+    Vocabularies that drop white space encode each word, and a mark behind it, by itself.  For
+    these, every different word is encoded once and remembered; for others, whole texts are encoded."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        apart = [self._whole([t])[0] for t in ("a", "b", "c.")]
+        apart = [self._whole([t])[0] for t in ("a", "b", "c", ".")]
         self.by_word = self._whole(["a b \n\t c."])[0] == b"".join(apart)
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.closes = np.array([bool(suffix and t and t.endswith(suffix)) for t in tokens])
         self.known: dict[bytes, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _apart(self, words: list[str]) -> list[bytes]:
+        """Ids of every word.  Words of letters are encoded as one text, which is faster, and cut
+        behind the tokens that close a word."""
+        letters = [w for w in words if w.isalpha()]
+        data, bounds = b"", []
+        if letters:
+            data = self._whole([" ".join(letters)])[0]
+            bounds = (4 * np.flatnonzero(self.closes[np.frombuffer(data, np.uint32)]) + 4).tolist()
+        if len(bounds) != len(letters):
+            return self._whole(words)
+        cut = iter([data[a:b] for a, b in zip([0, *bounds], bounds)])
+        others = iter(self._whole([w for w in words if not w.isalpha()]))
+        return [next(cut if w.isalpha() else others) for w in words]
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
             yield from self._whole(texts)
             return
         for text in texts:
-            words = text.encode().split()  # at ASCII white space
+            words = CLOSING_MARK.sub(rb" \g<0>", text.encode()).split()  # at ASCII white space
             new = list(set(words).difference(self.known))
             if new:
                 if len(self.known) > REMEMBERED_WORDS:
                     self.known.clear()
                     new = list(set(words))
-                self.known.update(zip(new, self._whole([w.decode() for w in new])))
+                self.known.update(zip(new, self._apart([w.decode() for w in new])))
             yield b"".join(map(self.known.__getitem__, words))
 
 
