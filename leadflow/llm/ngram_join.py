@@ -1,11 +1,11 @@
 """Group documents whose sets of word n-grams are alike (Jaccard similarity), with prefix trees.
 
-Global orders of all n-grams arrange every set as a path in a prefix tree.  The first
-``DEPTH`` n-grams of a path name the subtree that a document falls into, and alike sets fall
-into a common subtree of at least one of ``ORDERS`` trees: two sets of similarity 0.75 miss
-each other in all of them with a chance of one in ten million.  Within a subtree, sets are stored
-as a trie over ranges of one global order and compared by a single traversal that shares the
-overlap of common beginnings and leaves branches that can no longer reach the threshold."""
+All n-grams stand in one global order, rare ones first.  Two alike sets miss so few of each other's
+n-grams that they must meet in the first part of this order: a set is placed under every n-gram of
+that prefix, and only sets below a common n-gram are compared.  Most sets of a corpus never get so
+far: too many of their n-grams occur nowhere else.  The sets compared with one document form a trie,
+which a single traversal searches: it shares the overlap of common beginnings and leaves branches
+that can no longer reach the threshold.  No pair depends on chance."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,12 +21,11 @@ from leadflow.llm import text_arrays
 from leadflow.operators.graph import component_labels
 from leadflow.session import stored
 
-ORDERS, DEPTH = 60, 5
+# The part of all n-gram hashes that the first search for n-grams of a single set looks at.  A set
+# with few n-grams in common with others shows it on this part already.
+FIRST_PART = 0.4
 # A set is stored in the trie as this many runs of the global order.
 RANGES = 8
-_draw = np.random.default_rng(5)
-# Multiplying by an odd number permutes 32-bit values: one order of all n-grams per number.
-_FACTORS = _draw.integers(0, 1 << 31, size=(ORDERS, DEPTH), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = text_arrays.mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -56,20 +55,6 @@ def set_ids(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return text_arrays.mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def subtrees(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per set the names of its subtrees, one per order; sets must not be empty."""
-    values = (grams >> np.uint64(20)).astype(np.uint32)
-    turned = np.empty_like(values)
-    out = np.empty((len(bounds) - 1, ORDERS), dtype=np.uint64)
-    for k in range(ORDERS):
-        path = np.full(len(bounds) - 1, k + 1, dtype=np.uint64)
-        for factor in _FACTORS[k]:
-            np.multiply(values, factor, out=turned)
-            path = text_arrays.mix(path * np.uint64(3) + np.minimum.reduceat(turned, bounds[:-1]))
-        out[:, k] = path
-    return out.view(np.int64)
-
-
 class SetTrie:
     """Sorted n-gram sets, cut into ``RANGES`` runs of the global order; equal runs at equal
     depth below equal beginnings are stored once."""
@@ -113,24 +98,36 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 
 def _describe(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     schema = T.StructType([T.StructField("id", docs.schema[doc_id].dataType), T.StructField("n_shingles", T.LongType()),
-                           T.StructField("node", T.LongType()), T.StructField("trees", T.ArrayType(T.LongType()))])
+                           T.StructField("node", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for grams, bounds in gram_sets(batch.column(1), n):
                 size = np.diff(bounds)
-                full = size > 0
-                trees = subtrees(grams, np.append(bounds[:-1][full], len(grams))) if full.any() else np.zeros((0, ORDERS), np.int64)
-                ends = np.concatenate([[0], np.cumsum(full * ORDERS)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(size)), pa.array(size), pa.array(set_ids(grams, bounds)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(trees.ravel()))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(size)), pa.array(size), pa.array(set_ids(grams, bounds))],
+                                                 names=schema.names)
                 at += len(size)
 
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).mapInArrow(run, schema)
 
 
+def _alone(docs: DataFrame, text: str, n: int) -> DataFrame:
+    """Per node how many n-grams of ``FIRST_PART`` no other set has: (node, alone)."""
+    limit = np.uint64(int(FIRST_PART * (1 << 64)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams, bounds in gram_sets(batch.column(0), n):
+                chosen = grams < limit
+                node = np.repeat(set_ids(grams, bounds), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(grams[chosen].view(np.int64)), pa.array(node[chosen])], names=["gram", "node"])
+
+    return (docs.select(text).mapInArrow(run, "gram long, node long")
+            .groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("other")).filter("node = other")
+            .groupBy("node").agg(F.count("*").alias("alone")))
+
+
 def _packed_sets(docs: DataFrame, text: str, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,17 +139,26 @@ def _packed_sets(docs: DataFrame, text: str, n: int) -> DataFrame:
     return docs.select(text).mapInArrow(run, "node long, grams binary").dropDuplicates(["node"])
 
 
-def _grams_alone(sets: DataFrame) -> DataFrame:
-    """Per node the number of its n-grams that no other of these sets has: (node, alone)."""
+def _prefixes(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Place sets below the n-grams of their prefixes: (tree, node, common).
+
+    ``common`` counts the n-grams that another of these sets has too.  An alike set holds at least
+    ``percent`` of a set's n-grams, so one of them is among the rarest ``common`` - that many + 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, grams in zip(batch.column(0), batch.column(1)):
                 grams = np.frombuffer(grams.as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(grams), node.as_py()))], names=["gram", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.full(len(grams), node.as_py()))], names=["tree", "node"])
 
-    return (sets.select("node", "grams").mapInArrow(run, "gram long, node long")
-            .groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
-            .groupBy("node").agg(F.count("*").alias("alone")))
+    rows = sets.select("node", "grams").mapInArrow(run, "tree long, node long")
+    # Stored, so that the join stands alone and Spark splits the partition of a very common n-gram.
+    shared = stored(rows.groupBy("tree").agg(F.count("*").alias("n")).filter("n > 1"))
+    own = Window.partitionBy("node")
+    needed = F.ceil(F.col("size") * percent / 100)
+    return (rows.join(shared.hint("shuffle_hash"), "tree")
+            .withColumn("common", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("n", "tree")))
+            .join(nodes.select("node", "size"), "node").filter(F.col("place") <= F.col("common") - needed + 1)
+            .select("tree", "node", "common"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,26 +189,30 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "
     one n-gram; a null text and one without words link with nothing.  Repeated rows return
     repeatedly, in one component.
 
-    Documents with equal sets are one node from the start.  First, every node is compared with one
-    pivot, the smallest node it meets in any subtree: this joins groups of near copies at one
-    comparison per copy.  Joined nodes need no further comparison.  Where a subtree still holds
-    separate nodes, all are compared with a pivot that then leaves it, next with eight times as
-    many, until every pair of the subtree is either joined or compared.  N-grams that no other of the
-    remaining sets has bound what a node can share: pairs that cannot reach the threshold even
-    with all the rest are not compared.  No group is gathered in a task, and no pair is skipped
-    without such a proof.  Subtrees and pivots are stored before nodes are joined to
-    them, so that Spark can split the partition of a subtree that very many nodes share."""
+    Rows without an id take part only where a row with an id has the same set.
+
+    Documents with equal sets are one node from the start.  Nodes leave at once if too many of their
+    n-grams occur in no other set.  The rest is placed in subtrees, one per n-gram of a prefix.  First,
+    every node is compared with one pivot, the most central node it meets in any subtree: this joins
+    groups of near copies at one comparison per copy.  Joined nodes need no further comparison.  Where
+    a subtree still holds separate nodes, all are compared with a pivot that then leaves it, next with
+    eight times as many, until every pair of the subtree is either joined or compared.  Pairs that
+    could not reach the threshold even with all n-grams that others share are not compared.  No
+    group is gathered in a task, and no pair is skipped without such a proof.  Subtrees and pivots
+    are stored before nodes are joined to them, so that Spark can split the partition of a subtree
+    that very many nodes share."""
     described = stored(_describe(docs, doc_id, text, n))
-    nodes = (described.filter("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("size"))
-             .agg(F.min("id").alias("id"), F.first("trees").alias("trees")))
-    placed = nodes.select(F.explode("trees").alias("tree"), "node")
+    nodes = described.filter("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("size")).agg(F.min("id").alias("id"))
+    near = stored(nodes.join(_alone(docs, text, n), "node", "left")
+                  .filter(100 * (F.col("size") - F.coalesce("alone", F.lit(0))) >= percent * F.col("size")).select("node", "size", "id"))
+    ids = near.select(F.col("id").alias("_id")).distinct()
+    sets = stored(_packed_sets(docs.join(ids.hint("shuffle_hash"), docs[doc_id] == F.col("_id"), "left_semi"), text, n))
+    placed = stored(_prefixes(sets, near, percent))
     crowded = stored(placed.groupBy("tree").count().filter("count > 1").select("tree"))
     open_ = stored(placed.join(crowded.hint("shuffle_hash"), "tree"))
     # Labels name a node that the labelled one is connected to.
-    labels = stored(nodes.select("node", "size", "id").join(open_.select("node").distinct(), "node")
-                    .select("*", F.col("node").alias("label"), F.col("size").alias("common")))
-    ids = labels.select(F.col("id").alias("_id")).distinct()
-    sets = stored(_packed_sets(docs.join(ids.hint("shuffle_hash"), docs[doc_id] == F.col("_id"), "left_semi"), text, n))
+    labels = stored(near.join(open_.select("node", "common").distinct(), "node").withColumn("label", F.col("node")))
+    open_ = open_.drop("common")
     links, pivots = None, 0
     while not open_.isEmpty():
         placed = open_.join(labels.drop("id"), "node")
@@ -211,12 +221,6 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "
         # A node that could not even be alike the smallest set of its subtree leaves it.
         placed = stored(placed.join(stored(apart), "tree")
                         .filter((100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("least"))).drop("least"))
-        if pivots == 1:
-            rest = placed.select("node").distinct()
-            alone = stored(_grams_alone(sets.join(rest, "node", "left_semi")))
-            labels = stored(labels.join(alone, "node", "left")
-                            .withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone"))
-            placed = placed.drop("common").join(labels.select("node", "common"), "node")
         # The set with the fewest n-grams of its own is the likeliest centre of a group of copies.
         central = F.struct((F.col("size") - F.col("common")).alias("alone"), "node", "size", "label", "common")
         chosen = stored(placed.groupBy("tree", F.pmod("node", F.lit(max(pivots, 1))).alias("part"))
