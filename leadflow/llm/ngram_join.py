@@ -24,6 +24,8 @@ from leadflow.session import stored
 # The part of all n-gram hashes that the first search for n-grams of a single set looks at.  A set
 # with few n-grams in common with others shows it on this part already.
 FIRST_PART = 0.4
+# N-grams that one task counts, about.
+TASK_GRAMS = 1_500_000
 # A set is stored in the trie as this many runs of the global order.
 RANGES = 8
 _PLACES = text_arrays.mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
@@ -112,19 +114,30 @@ def _describe(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t")).mapInArrow(run, schema)
 
 
-def _alone(docs: DataFrame, text: str, n: int) -> DataFrame:
-    """Per node how many n-grams of ``FIRST_PART`` no other set has: (node, alone)."""
+def _alone(docs: DataFrame, text: str, n: int, parts: int) -> DataFrame:
+    """Per node how many n-grams of ``FIRST_PART`` no other set has: (node, alone).
+
+    An n-gram is sent once per batch of documents, without a node if several sets of the batch have
+    it, so that a very common one stays a few rows."""
     limit = np.uint64(int(FIRST_PART * (1 << 64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, bounds in gram_sets(batch.column(0), n):
-                chosen = grams < limit
-                node = np.repeat(set_ids(grams, bounds), np.diff(bounds))
-                yield pa.RecordBatch.from_arrays([pa.array(grams[chosen].view(np.int64)), pa.array(node[chosen])], names=["gram", "node"])
-
-    return (docs.select(text).mapInArrow(run, "gram long, node long")
-            .groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("other")).filter("node = other")
+            grams, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for found, bounds in gram_sets(batch.column(0), n):
+                chosen = found < limit
+                grams.append(found[chosen])
+                nodes.append(np.repeat(set_ids(found, bounds), np.diff(bounds))[chosen])
+            gram, node = np.concatenate(grams), np.concatenate(nodes)
+            order = np.argsort(gram)
+            gram, node = gram[order], node[order]
+            first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]) != 0)
+            shared = np.minimum.reduceat(node, first) != np.maximum.reduceat(node, first) if len(first) else np.zeros(0, bool)
+            yield pa.RecordBatch.from_arrays([pa.array(gram[first].view(np.int64)), pa.array(node[first], mask=shared)], names=["gram", "node"])
+
+    return (docs.select(text).mapInArrow(run, "gram long, node long").repartition(parts, "gram")
+            .groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("other"), F.count("*").alias("n"), F.count("node").alias("named"))
+            .filter("node = other and n = named")
             .groupBy("node").agg(F.count("*").alias("alone")))
 
 
@@ -140,10 +153,11 @@ def _packed_sets(docs: DataFrame, text: str, n: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Place sets below the n-grams of their prefixes: (tree, node, common).
+    """Place sets below the n-grams of their prefixes: (tree, node, common, rest).
 
-    ``common`` counts the n-grams that another of these sets has too.  An alike set holds at least
-    ``percent`` of a set's n-grams, so one of them is among the rarest ``common`` - that many + 1."""
+    ``common`` counts the n-grams that another of these sets has too, ``rest`` those of them from this
+    one on.  An alike set holds at least ``percent`` of a set's n-grams, so ``rest`` is no less where the
+    two meet first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, grams in zip(batch.column(0), batch.column(1)):
@@ -156,9 +170,10 @@ def _prefixes(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     own = Window.partitionBy("node")
     needed = F.ceil(F.col("size") * percent / 100)
     return (rows.join(shared.hint("shuffle_hash"), "tree")
-            .withColumn("common", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("n", "tree")))
-            .join(nodes.select("node", "size"), "node").filter(F.col("place") <= F.col("common") - needed + 1)
-            .select("tree", "node", "common"))
+            .withColumn("common", F.count("*").over(own))
+            .withColumn("rest", F.col("common") + 1 - F.row_number().over(own.orderBy("n", "tree")))
+            .join(nodes.select("node", "size"), "node").filter(F.col("rest") >= needed)
+            .select("tree", "node", "common", "rest"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,14 +211,16 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "
     every node is compared with one pivot, the most central node it meets in any subtree: this joins
     groups of near copies at one comparison per copy.  Joined nodes need no further comparison.  Where
     a subtree still holds separate nodes, all are compared with a pivot that then leaves it, next with
-    eight times as many, until every pair of the subtree is either joined or compared.  Pairs that
-    could not reach the threshold even with all n-grams that others share are not compared.  No
-    group is gathered in a task, and no pair is skipped without such a proof.  Subtrees and pivots
+    eight times as many, until every pair of the subtree is either joined or compared.  A pair is
+    compared in the subtree where it meets first; in later ones, too few n-grams are left to reach the
+    threshold.  No group is gathered in a task, and no pair is skipped without such a proof.  Subtrees and pivots
     are stored before nodes are joined to them, so that Spark can split the partition of a subtree
     that very many nodes share."""
     described = stored(_describe(docs, doc_id, text, n))
     nodes = described.filter("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("size")).agg(F.min("id").alias("id"))
-    near = stored(nodes.join(_alone(docs, text, n), "node", "left")
+    grams = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    alone = _alone(docs, text, n, 1 + int(FIRST_PART * grams / TASK_GRAMS))
+    near = stored(nodes.join(alone, "node", "left")
                   .filter(100 * (F.col("size") - F.coalesce("alone", F.lit(0))) >= percent * F.col("size")).select("node", "size", "id"))
     ids = near.select(F.col("id").alias("_id")).distinct()
     sets = stored(_packed_sets(docs.join(ids.hint("shuffle_hash"), docs[doc_id] == F.col("_id"), "left_semi"), text, n))
@@ -218,17 +235,17 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "
         placed = open_.join(labels.drop("id"), "node")
         apart = (placed.groupBy("tree").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.min("size").alias("least"))
                  .filter("lo != hi").select("tree", "least"))
-        # A node that could not even be alike the smallest set of its subtree leaves it.
+        # A node leaves a subtree in which it cannot first meet even the smallest set if that is alike.
         placed = stored(placed.join(stored(apart), "tree")
-                        .filter((100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("least"))).drop("least"))
+                        .filter((100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least"))).drop("least"))
         # The set with the fewest n-grams of its own is the likeliest centre of a group of copies.
-        central = F.struct((F.col("size") - F.col("common")).alias("alone"), "node", "size", "label", "common")
+        central = F.struct((F.col("size") - F.col("common")).alias("alone"), "node", "size", "label", "rest")
         chosen = stored(placed.groupBy("tree", F.pmod("node", F.lit(max(pivots, 1))).alias("part"))
                         .agg(F.min(central).alias("p")).select("tree", "p"))
         pairs = (placed.join(chosen, "tree")
                  .filter((F.col("label") != F.col("p.label"))
                          & (100 * F.least("size", "p.size") >= percent * F.greatest("size", "p.size"))
-                         & ((100 + percent) * F.least("common", "p.common") >= percent * (F.col("size") + F.col("p.size"))))
+                         & ((100 + percent) * F.least("rest", "p.rest") >= percent * (F.col("size") + F.col("p.size"))))
                  .select("node", F.col("p.node").alias("pivot")))
         if not pivots:
             pairs = pairs.groupBy("node").agg(F.min("pivot").alias("pivot"))
@@ -240,7 +257,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "
                    .join(labels.select(F.col("node").alias("from"), "label"), "from").groupBy("node").agg(F.min("label").alias("new")))
         labels = stored(labels.join(reached, "node", "left")
                         .select("node", "size", "id", F.least("label", "new").alias("label"), "common"))
-        open_ = placed.select("tree", "node")
+        open_ = placed.select("tree", "node", "rest")
         if pivots:
             open_ = open_.join(chosen.select("tree", F.col("p.node").alias("node")), ["tree", "node"], "left_anti")
         pivots = 8 * pivots or 1
