@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.text_columns import ascii_lower, stripped, whole, wide_hash
+from leadflow.llm.text_columns import ascii_lower, given_back, set_aside, stripped, whole, wide_hash
 
 _ADDED = ("n_lines", "n_dropped", "kept_text")
 
@@ -47,7 +47,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
                .join(counted, ["h1", "h2"])
                .groupBy("_d1", "_d2").agg(F.array_sort(F.collect_set("_pos")).alias("_dropped")))
     kept = [c for c in docs.columns if c not in _ADDED]
-    joined = (docs.select(*[docs[c] for c in kept], docs[text].alias("_text"), *[c.alias(n) for n, c in row.items()])
+    joined = (docs.select(*set_aside(docs, kept), docs[text].alias("_text"), *[c.alias(n) for n, c in row.items()])
               .join(dropped.hint("shuffle_hash"), ["_d1", "_d2"], "left")
               .withColumn("_lines", F.split(whole(F.col("_text")), "\n"))
               .withColumn("_gaps", F.coalesce("_dropped", F.array().cast("array<int>"))))
@@ -56,6 +56,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     starts = F.concat(F.array(F.lit(0)), F.transform("_gaps", lambda p: p + 1))
     runs = F.transform(F.arrays_zip(starts.alias("s"), ends.alias("e")),
                        lambda r: F.slice(F.col("_lines"), r["s"] + 1, r["e"] - r["s"]))
-    return joined.select(
-        *kept, F.size("_lines").cast("long").alias("n_lines"), F.size("_gaps").cast("long").alias("n_dropped"),
+    result = joined.select(
+        *[f"_given{i}" for i in range(len(kept))],
+        F.size("_lines").cast("long").alias("n_lines"), F.size("_gaps").cast("long").alias("n_dropped"),
         F.when(F.size("_gaps") == 0, whole(F.col("_text"))).otherwise(F.array_join(F.flatten(runs), "\n")).alias("kept_text"))
+    return result.select(*given_back(kept), *_ADDED)

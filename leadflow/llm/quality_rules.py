@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.text_columns import stripped, whole, words
+from leadflow.llm.text_columns import given_back, set_aside, stripped, whole, words
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
@@ -57,7 +57,7 @@ def judge_documents(docs: DataFrame, text: str = "text", max_lost: float = 0.5)
     columns with the added names are replaced.  Every count comes from its own row, so nothing
     is shuffled, however rows are distributed."""
     kept = [c for c in docs.columns if c not in _ADDED]
-    step = (docs.select(*[docs[c] for c in kept], whole(docs[text]).alias("_text"))
+    step = (docs.select(*set_aside(docs, kept), whole(docs[text]).alias("_text"))
             .select("*", words(F.col("_text")).alias("_words"), F.split("_text", "\n").alias("_lines"))
             .select("*", F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
                     F.filter("_lines", lambda x: stripped(x) != "").alias("_full_lines"),
@@ -83,6 +83,6 @@ def judge_documents(docs: DataFrame, text: str = "text", max_lost: float = 0.5)
                 (F.size("_full_lines") - F.size(F.array_distinct("_full_lines"))).cast("long").alias("n_dup_lines"),
                 F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
                 (F.size("_lines") - F.size("_good_lines")).cast("long").alias("n_removed_lines"))
-            .select(*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            .select(*given_back(kept), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), "clean_text", "n_removed_lines",
                     (~failed & (lost <= max_lost * F.char_length("_text"))).alias("kept")))

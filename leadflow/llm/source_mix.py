@@ -7,7 +7,7 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.llm.text_columns import word_count
+from leadflow.llm.text_columns import given_back, set_aside, word_count
 
 _ADDED = ("size", "source_size", "target", "copies")
 # Documents per run of the prefix sum, about; a source of any size is summed run by run.
@@ -52,7 +52,7 @@ def plan_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_cop
     with the added names are replaced."""
     kept = [c for c in docs.columns if c not in _ADDED]
     parts = max(1, -(-docs.count() // RUN_DOCUMENTS))
-    sized = (docs.select(*[docs[c] for c in kept], docs[source].alias("_source"), docs[doc_id].alias("_id"),
+    sized = (docs.select(*set_aside(docs, kept), docs[source].alias("_source"), docs[doc_id].alias("_id"),
                          word_count(docs[text]).alias("size"))
              .withColumn("_class", F.floor(F.log2(F.col("size") + 1) * 2).cast("int"))
              .withColumn("_part", F.pmod(F.xxhash64("_id"), F.lit(parts)).cast("int")))
@@ -70,12 +70,15 @@ def plan_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_cop
     place = F.col("_before") + F.col("_place")
     return (placed.join(runs, F.col("_source").eqNullSafe(F.col("r_source"))
                         & (F.col("_class") == F.col("r_class")) & (F.col("_part") == F.col("r_part")))
-            .select(*kept, "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
+            .select(*given_back(kept), "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
                     (F.floor(place * passed + offset) - F.floor((place - 1) * passed + offset)).cast("long").alias("copies")))
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: every document's row as often as ``plan_copies`` takes it."""
-    return (plan_copies(docs, **settings).filter("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*docs.columns))
+    names = docs.columns
+    used = {c: settings.get(c, c) for c in ("text", "source", "doc_id")}
+    renamed = docs.select(*set_aside(docs, names))
+    settings |= {c: f"_given{names.index(name)}" for c, name in used.items()}
+    return (plan_copies(renamed, **settings).filter("copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*given_back(names)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space and TAB to CR: the characters that separate words.
@@ -39,3 +39,13 @@ def word_count(text: Column) -> Column:
 def wide_hash(*columns: Column) -> list[Column]:
     """Two independent 64-bit hashes: together, equal values only for equal input."""
     return [F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)]
+
+
+def set_aside(df: DataFrame, names: list[str]) -> list[Column]:
+    """A caller's columns under names of their own, so that they cannot clash with those that an
+    operator adds on the way; ``given_back`` restores them."""
+    return [df[c].alias(f"_given{i}") for i, c in enumerate(names)]
+
+
+def given_back(names: list[str]) -> list[Column]:
+    return [F.col(f"_given{i}").alias(c) for i, c in enumerate(names)]
