@@ -197,3 +197,40 @@ def test_spellings_become_one(spark, folder):
     leads = store(spark, folder).read("clean", "clean_funnel_harmonised")
     again = harmonise.spellings(leads, store(spark, folder).read("clean", "clean_metas_harmonised"))
     assert again.filter("value != canonical_value").count() == 0 and leads.count() == 7
+
+
+def test_repeated_ids(spark, folder):
+    assert rows(quality.duplicate_id_report(spark, folder), "id", "occurrences", "files", "distinct_versions", "first_file", "last_file") == [
+        ("a1", 2, 2, 2, MARCH, APRIL), ("b2", 2, 1, 1, APRIL, APRIL)]
+
+
+def test_touch_transitions_count_missing_values(spark, folder):
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in reports.touch_transitions(spark, folder).collect()}
+    assert got == {("Email", "email", "Latam", "Brasil"): (1, 1), (None, "Email", None, "Brasil"): (1, 0), (None, "Email", None, None): (1, 1),
+                   (None, None, None, "Brasil "): (1, 0), (None, None, None, None): (3, 0)}
+
+
+def test_profile_shares_of_campaigns(spark, folder):
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.campaign_profile_share(spark, folder).collect()}
+    assert got == {("c1", "A"): (1, 1.0), ("c2", "A"): (1, 0.5), ("c2", None): (1, 0.5), ("c3", "A"): (1, 1.0)}
+
+
+def test_hours_are_local(spark, folder):
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in reports.hourly_lead_profile(spark, folder).collect()}
+    assert got == {("Brasil", 1, 12): (1, 1), ("Brasil", 2, 12): (1, 0), (None, 1, 12): (1, 1), ("Brasil ", 1, 22): (1, 0)}
+
+
+def test_id_formats(spark, tmp_path):
+    ids = [None, "", " ", "007", "7", "7", "abcdef012345", "ABCDEF012345"]
+    funnel_rows(spark, [dict(id=i) for i in ids]).write.parquet(f"{tmp_path}/funnel_leads.parquet")
+    assert rows(quality.id_format_audit(spark, str(tmp_path)), "kind", "rows", "distinct_ids", "numeric_collisions") == [
+        ("blank", 1, 1, 0), ("hex12", 1, 1, 0), ("missing", 2, 0, 0), ("numeric", 3, 2, 1), ("other", 1, 1, 0)]
+
+
+def test_a_target_column_is_numeric_if_all_its_values_are(spark, tmp_path):
+    line = ("Brasil", "Email", "LEAD", "A", "3", "1.250", "01/03/2025")
+    lines = [line, line, ("Latam", "Email", "LEAD", "NA", "NA", "-7", "02/03/2025"), (None, "Email", "LEAD", "B", "04", "many", "02/03/2025")]
+    target_rows(spark, lines).write.parquet(f"{tmp_path}/monthly_targets.parquet")
+    got = {r["column_name"]: tuple(r)[1:] for r in quality.infer_target_types(spark, str(tmp_path)).collect()}
+    assert got == {"conta": ("string", 2), "canal_mkt": ("string", 3), "etapa": ("string", 3), "perfil": ("string", 2), "mes": ("double", 0),
+                   "meta": ("string", 1), "data": ("string", 3)}
