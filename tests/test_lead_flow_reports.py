@@ -5,11 +5,12 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from leadflow.plans import conversion, journeys, target_history, volume
+from leadflow.plans import campaigns, conversion, journeys, target_history, volume
 from tests.conftest import funnel_rows, target_rows
 
 D = dt.date
@@ -165,3 +166,29 @@ def test_volume_breaks_cover_every_day(spark, data_dir):
     assert rows == [("Brasil", D(2025, 3, 1), D(2025, 3, 10), 30, 3.0), ("Brasil", D(2025, 3, 11), D(2025, 3, 20), 600, 60.0),
                     (None, D(2025, 3, 1), D(2025, 3, 20), 1, 0.05)]
     assert volume.lead_volume_breaks(spark, data_dir()).isEmpty()
+
+
+def test_one_address_with_thousands_of_leads(spark, tmp_path):
+    draw = random.Random(4)
+    leads = [dict(id=f"i{n}", email="office@x.com" if n % 10 else f"p{n % 70}@x.com", campaign_first_touch=f"c{draw.randrange(150)}",
+                  campaign_last_touch=f"c{draw.randrange(150)}", converted_to_mql=str(n % 3 // 2),
+                  first_touch_date=f"2025-03-{draw.randint(1, 9):02d} 12:00:{draw.randrange(60):02d}",
+                  last_touch_date=f"2025-03-{draw.randint(5, 20):02d} 12:{draw.randrange(60):02d}:00") for n in range(3000)]
+    funnel_rows(spark, leads).write.parquet(f"{tmp_path}/funnel_leads.parquet")
+    touches, reached = {}, {}
+    for r in leads:
+        for kind in ("first", "last"):
+            touches.setdefault(r["email"], set()).add((r[f"{kind}_touch_date"], r[f"campaign_{kind}_touch"]))
+            reached.setdefault(r[f"campaign_{kind}_touch"], set()).add(r["email"])
+    credit = Counter()
+    for r in leads:
+        if r["converted_to_mql"] == "1":
+            before = [c for at, c in touches[r["email"]] if at <= r["last_touch_date"]]
+            credit.update({c: n / len(before) for c, n in Counter(before).items()})
+    got = {r.campaign: r.mql_credit for r in campaigns.multi_touch_attribution(spark, str(tmp_path)).collect()}
+    assert got == pytest.approx({c: credit[c] for c in reached})
+    shared = {(r.campaign, r.position): (r.other_campaign, r.shared_people)
+              for r in campaigns.campaign_audience_overlap(spark, str(tmp_path)).collect()}
+    for c, people in reached.items():
+        others = sorted((-len(people & p), o) for o, p in reached.items() if o != c and people & p)[:5]
+        assert [shared[c, i] for i in range(1, len(others) + 1)] == [(o, -n) for n, o in others]
