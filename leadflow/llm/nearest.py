@@ -1,10 +1,10 @@
 """Exact nearest neighbours by inner product through a block matrix join.
 
-Queries and candidates are packed into blocks, and every query block meets every candidate
-block once.  A block pair is first multiplied in 8-bit integers; the quantisation error of
-both sides bounds how far such a product can be from the true one.  Only pairs that may still
-belong to a query's nearest are computed again from the original vectors in double precision,
-and each block's findings are merged into one heap per query."""
+Vectors are rounded to 8-bit levels, and only these are packed into blocks, so that every query
+block can meet every candidate block at little transfer.  The product of a block pair, with the
+rounding errors of both sides, bounds every inner product from below and above.  Only pairs that
+may still belong to a query's nearest fetch their original vectors, are computed again in double
+precision and merged into one heap per query."""
 
 from __future__ import annotations
 
@@ -22,21 +22,34 @@ BLOCK_ROWS = 8192
 TILE_QUERIES, TILE_CANDIDATES = 256, 4096
 # Integers up to 2**24 are exact in 32-bit floats, so products of this many components are.
 EXACT_COMPONENTS = (1 << 24) // (LEVELS * LEVELS)
+ROUNDED = "id long, q boolean, d int, levels binary, scale double, lost double, length double"
 
 
-class Quantised:
-    """Rows as 8-bit levels times a scale, with what the rounding lost."""
+def rounded_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (id, q, v) as 8-bit levels times a scale, with what the rounding lost and the length
+    of what it left."""
+    for rows in batches:
+        for d, part in rows.groupby(rows["v"].map(len)):
+            vectors = np.stack(part["v"].to_numpy())
+            scale = np.maximum(np.abs(vectors).max(axis=1) / LEVELS, np.finfo(float).tiny)
+            exact = vectors / scale[:, None]
+            levels = np.rint(exact)
+            yield pd.DataFrame({
+                "id": part["id"], "q": part["q"], "d": d, "levels": [row.tobytes() for row in levels.astype(np.int8)],
+                "scale": scale, "lost": scale * np.sqrt(((exact - levels) ** 2).sum(axis=1)),
+                "length": scale * np.sqrt((levels ** 2).sum(axis=1))})
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.scale = np.abs(vectors).max(axis=1) / LEVELS
-        self.levels = np.rint(vectors / self.scale[:, None]).astype(np.int8)
-        rounded = self.levels * self.scale[:, None]
-        self.lost = np.sqrt(((vectors - rounded) ** 2).sum(axis=1))
-        self.length = np.sqrt((rounded ** 2).sum(axis=1))
 
+class Block:
+    """The rounded vectors of one block."""
 
-def tile_bounds(q: Quantised, c: Quantised, rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, rows: pd.DataFrame):
+        self.ids = rows["id"].to_numpy()
+        self.levels = np.frombuffer(b"".join(rows["levels"]), np.int8).reshape(len(rows), -1)
+        self.scale, self.lost, self.length = (rows[c].to_numpy() for c in ("scale", "lost", "length"))
+
+
+def tile_bounds(q: Block, c: Block, rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bound of every inner product of a tile.
 
     With q = q' + e and c = c' + f, the product differs from q'c' by at most
@@ -53,58 +66,72 @@ def tile_bounds(q: Quantised, c: Quantised, rows: slice, columns: slice) -> tupl
     return product - error, product + error
 
 
-def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                     k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query its ``k`` best candidates of the block, best first, ties to smaller ids."""
-    q, c = Quantised(queries), Quantised(vectors)
-    for first in range(0, len(query_ids), TILE_QUERIES):
-        rows = slice(first, min(first + TILE_QUERIES, len(query_ids)))
-        n = rows.stop - rows.start
-        best_ids = [np.zeros(0, np.int64)] * n
-        best_scores = [np.zeros(0)] * n
-        for left in range(0, len(ids), TILE_CANDIDATES):
+def possible(ids: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The candidates that may be among the ``k`` nearest: ``k`` products reach the k-th largest
+    lower bound, so whatever cannot reach it is out."""
+    if len(ids) <= k:
+        return ids, low, high
+    keep = high >= -np.partition(-low, k - 1)[k - 1]
+    return ids[keep], low[keep], high[keep]
+
+
+def candidates_in_block(q: Block, c: Block, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each query, the block's candidates that may be among its ``k`` nearest, with bounds."""
+    for first in range(0, len(q.ids), TILE_QUERIES):
+        rows = slice(first, min(first + TILE_QUERIES, len(q.ids)))
+        found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))] * (rows.stop - rows.start)
+        for left in range(0, len(c.ids), TILE_CANDIDATES):
             columns = slice(left, left + TILE_CANDIDATES)
             low, high = tile_bounds(q, c, rows, columns)
-            own = query_ids[rows, None] == ids[columns]
-            low[own] = high[own] = -np.inf
-            enough = min(k, low.shape[1])
-            # At least k products reach this bound, so whatever cannot reach it is out.
-            floor = -np.partition(-low, enough - 1, axis=1)[:, enough - 1] if enough == k else np.full(n, -np.inf)
-            for i in range(n):
-                least = max(floor[i], best_scores[i][k - 1] if len(best_scores[i]) >= k else -np.inf)
-                found = np.flatnonzero((high[i] >= least) & ~own[i])
-                scores = (vectors[left + found] * queries[rows.start + i]).sum(axis=1)
-                all_ids = np.concatenate([best_ids[i], ids[left + found]])
-                all_scores = np.concatenate([best_scores[i], scores])
-                order = np.lexsort((all_ids, -all_scores))[:k]
-                best_ids[i], best_scores[i] = all_ids[order], all_scores[order]
-        for i in range(n):
-            yield query_ids[rows.start + i], best_ids[i], best_scores[i]
-
-
-def merge_heaps(found: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Merge rows ordered by ``query_id`` into ranked lists, with one heap of ``k`` at a time."""
+            ids = c.ids[columns]
+            for i, known in enumerate(found):
+                other = ids != q.ids[first + i]
+                here = possible(ids[other], low[i][other], high[i][other], k)
+                found[i] = possible(*map(np.concatenate, zip(known, here)), k)
+        for i, kept in enumerate(found):
+            yield q.ids[first + i], *kept
+
+
+def survivors(found: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Pairs left once the bounds of all blocks are compared; rows come ordered by ``query_id``."""
+    current, kept = None, None
+    for rows in found:
+        done = []
+        for query, *bounds in zip(rows["query_id"], rows["ids"], rows["low"], rows["high"]):
+            if query != current:
+                if kept is not None:
+                    done.append(pd.DataFrame({"query_id": current, "vec_id": kept[0]}))
+                current, kept = query, possible(*bounds, k)
+            else:
+                kept = possible(*map(np.concatenate, zip(kept, bounds)), k)
+        if done:
+            yield pd.concat(done)
+    if kept is not None:
+        yield pd.DataFrame({"query_id": current, "vec_id": kept[0]})
+
+
+def merge_heaps(pairs: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Exact products of pairs ordered by ``query_id``, merged with one heap of ``k`` at a time."""
+    columns = ["query_id", "rank", "vec_id", "score"]
     current, heap, out = None, [], []
 
     def ranked() -> list[tuple]:
         return [(current, r, -i, s) for r, (s, i) in enumerate(sorted(heap, reverse=True), 1)]
 
-    for rows in found:
-        for query, ids, scores in zip(rows["query_id"], rows["ids"], rows["scores"]):
+    for rows in pairs:
+        scores = [float((a * b).sum()) for a, b in zip(rows["v"], rows["query"])]
+        for query, i, score in zip(rows["query_id"], rows["vec_id"], scores):
             if query != current:
                 out += ranked()
                 current, heap = query, []
-            for i, s in zip(ids, scores):
-                entry = (float(s), -int(i))
-                if len(heap) < k:
-                    heapq.heappush(heap, entry)
-                elif entry > heap[0]:
-                    heapq.heapreplace(heap, entry)
-                else:
-                    break  # the rest of this list is worse still
-        yield pd.DataFrame(out, columns=["query_id", "rank", "vec_id", "score"])
+            entry = (score, -int(i))
+            if len(heap) < k:
+                heapq.heappush(heap, entry)
+            elif entry > heap[0]:
+                heapq.heapreplace(heap, entry)
+        yield pd.DataFrame(out, columns=columns)
         out = []
-    yield pd.DataFrame(ranked(), columns=["query_id", "rank", "vec_id", "score"])
+    yield pd.DataFrame(ranked(), columns=columns)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_id",
@@ -117,7 +144,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: s
     or hold a null or non-finite component, take no part.  Rows that repeat an id count once,
     with the least of their vectors.  Vectors of different lengths are not compared.
 
-    A task holds one query block and one candidate block, whatever the table's size."""
+    A task holds one query block and one candidate block of 8-bit levels, whatever the table's
+    size; original vectors travel once per surviving pair."""
     v = F.col(embedding)
     usable = (F.col(vec_id).isNotNull() & v.isNotNull()
               & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -126,24 +154,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: s
             .select(F.col(vec_id).cast("long").alias("id"), v.cast("array<double>").alias("v"),
                     F.expr(is_query).alias("q"))
             .groupBy("id").agg(F.min("v").alias("v"), F.max("q").alias("q")))
-    n = vectors.count()
-    blocks = max(1, -(-n // BLOCK_ROWS))
-    query_blocks = max(1, -(-vectors.filter(F.expr(is_query)).count() // BLOCK_ROWS))
-    place = rows.withColumn("d", F.size("v"))
+    n, n_queries = vectors.agg(F.count("*"), F.count_if(F.expr(is_query))).first()
+    blocks, query_blocks = max(1, -(-n // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_ROWS))
+    place = rows.mapInPandas(rounded_rows, ROUNDED)
     queries = (place.filter("q").withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
                .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     candidates = (place.withColumn("cb", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int"))
                   .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
 
     def join(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(left) and len(right):
-            found = nearest_in_block(left["id"].to_numpy(), np.stack(left["v"].to_numpy()),
-                                     right["id"].to_numpy(), np.stack(right["v"].to_numpy()), k)
-        return pd.DataFrame(found, columns=["query_id", "ids", "scores"])
+        found = candidates_in_block(Block(left), Block(right), k) if len(left) and len(right) else []
+        return pd.DataFrame(found, columns=["query_id", "ids", "low", "high"])
 
     key = ["d", "qb", "cb"]
     found = (queries.groupBy(*key).cogroup(candidates.groupBy(*key))
-             .applyInPandas(join, "query_id long, ids array<long>, scores array<double>"))
-    return (found.repartition("query_id").sortWithinPartitions("query_id")
+             .applyInPandas(join, "query_id long, ids array<long>, low array<double>, high array<double>"))
+    pairs = (found.repartition("query_id").sortWithinPartitions("query_id")
+             .mapInPandas(lambda parts: survivors(parts, k), "query_id long, vec_id long"))
+    return (pairs.join(rows.select(F.col("id").alias("vec_id"), "v"), "vec_id")
+            .join(rows.filter("q").select(F.col("id").alias("query_id"), F.col("v").alias("query")), "query_id")
+            .repartition("query_id").sortWithinPartitions("query_id")
             .mapInPandas(lambda parts: merge_heaps(parts, k), "query_id long, rank int, vec_id long, score double"))
