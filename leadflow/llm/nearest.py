@@ -152,8 +152,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: s
               & F.exists(v, lambda x: x != 0))
     rows = (vectors.filter(F.coalesce(usable, F.lit(False)))
             .select(F.col(vec_id).cast("long").alias("id"), v.cast("array<double>").alias("v"),
-                    F.expr(is_query).alias("q"))
-            .groupBy("id").agg(F.min("v").alias("v"), F.max("q").alias("q")))
+                    F.coalesce(~F.expr(is_query), F.lit(True)).alias("passive"))
+            # One aggregate, so that every use below reads the same shuffle.
+            .groupBy("id").agg(F.min(F.struct("v", "passive")).alias("least"))
+            .select("id", "least.v", (~F.col("least.passive")).alias("q")))
     n, n_queries = vectors.agg(F.count("*"), F.count_if(F.expr(is_query))).first()
     blocks, query_blocks = max(1, -(-n // BLOCK_ROWS)), max(1, -(-n_queries // BLOCK_ROWS))
     place = rows.mapInPandas(rounded_rows, ROUNDED)
