@@ -35,6 +35,8 @@ _RUNS = re.compile("[a-z]+|[0-9]+")
 # Digits that a span added by the field may have.
 ADDED_DIGITS = {"email": (0, 10**9), "ip": (4, 12), "card": (13, 19), "phone": (7, 15)}
 CERTAIN = 0.9
+# Equal last digits that tie two numbers, and digits of the longest number looked for.
+SAME_DIGITS, MOST_DIGITS = 7, 19
 FEATURE_BUCKETS = 4096
 
 
@@ -93,15 +95,32 @@ def _bucket(feature: str) -> int:
     return value % FEATURE_BUCKETS
 
 
+def same_digits(earlier: list[tuple[str, int]], end: int, run: list[tuple[str, int]]) -> list[tuple[int, int]]:
+    """Pairs of words that hold the same digits of two numbers, compared from their ends back to
+    the first difference, or to the most digits that a number has."""
+    pairs: dict[tuple[int, int], None] = {}
+    for back in range(1, min(end, len(run), MOST_DIGITS) + 1):
+        (a, old), (b, new) = earlier[end - back], run[-back]
+        if a != b:
+            break
+        if old != new:
+            pairs[old, new] = None
+    return list(pairs)
+
+
 def add_words(words: Words, number: int, text: str, spans: list[tuple[str, int, int]]) -> None:
     """Add the marked words of a text, labelled with the pattern spans that they overlap.
 
     Words next to each other are tied; so is every word to the next one with the same digits
     (four or more, of which the last seven count: a number may return without its prefix) or,
     if it has letters, the same letters and digits: ties grow with the words, not with their
-    pairs."""
+    pairs.  Numbers may also return in other groups of digits.  So digits are read on over
+    adjacent words without letters, and where the last seven were read before, words that hold
+    the same digits of both numbers are tied."""
     spans = sorted(spans, key=lambda s: s[1])
     last_of: dict[str, int] = {}
+    run: list[tuple[str, int]] = []  # digits of adjacent words, each with its word
+    read: dict[str, tuple[list[tuple[str, int]], int]] = {}
     s, before = 0, -1
     for m in _TOKEN.finditer(text):
         start, end = m.start(), m.start() + len(m.group().rstrip(".,;:!?\"'"))
@@ -110,7 +129,7 @@ def add_words(words: Words, number: int, text: str, spans: list[tuple[str, int,
         label = LABELS.index(spans[s][0]) if s < len(spans) and spans[s][1] < end else 0
         core = m.group().lower()
         digits = "".join(c for c in core if c in "0123456789")
-        shape = _RUNS.sub(lambda r: "9" if r.group()[0].isdigit() else "a", core[:200])[:12]
+        shape = _RUNS.sub(lambda r: "9" if r.group()[0].isdigit() else "a", core)[:12]
         left, right = text[max(0, start - 24):start].split(), text[end:end + 24].split()
         i = len(words.text)
         words.text.append(number)
@@ -120,14 +139,37 @@ def add_words(words: Words, number: int, text: str, spans: list[tuple[str, int,
         words.digits.append(len(digits))
         words.features.append((_bucket("s" + shape), _bucket(f"n{min(len(digits), 20)}"),
                                _bucket("l" + (left[-1].lower() if left else "")), _bucket("r" + (right[0].lower() if right else ""))))
-        if before >= 0 and start - words.end[before] <= 1:
+        adjacent = before >= 0 and start - words.end[before] <= 1
+        if adjacent:
             words.near.append((before, i))
         before = i
         letters = "".join(c for c in core if c.isalnum())
+        ties = len(words.skip)
         for key in ([digits[-7:]] if len(digits) >= 4 else []) + ([letters] if len(letters) >= 6 and letters != digits else []):
             if key in last_of:
                 words.skip.append((last_of[key], i))
             last_of[key] = i
+        if not adjacent or letters != digits:
+            run = []
+        if letters == digits:
+            run.extend((c, i) for c in digits)
+            if len(run) >= SAME_DIGITS:
+                key = "".join(c for c, _ in run[-SAME_DIGITS:])
+                if key in read:
+                    known = set(words.skip[ties:])
+                    words.skip.extend(t for t in same_digits(*read[key], run) if t not in known)
+                read[key] = (run, len(run))
+
+
+def repeats_of_found(words: Words) -> set[int]:
+    """Words outside pattern spans that ties, or chains of them, link to a word of one."""
+    linked: set[int] = set()
+    for ties in (words.skip, words.skip[::-1]):
+        for x, y in ties:
+            for i, j in ((x, y), (y, x)):
+                if (words.label[i] or i in linked) and not words.label[j]:
+                    linked.add(j)
+    return linked
 
 
 @dataclass
@@ -145,7 +187,8 @@ def fit_field(docs: DataFrame, text: str = "text") -> Field:
     Each factor is fitted on its own (piecewise), which needs only counts: how often a feature
     goes with a label, and how often two labels are tied.  Counts are summed in Spark; at most
     ``FEATURE_BUCKETS`` + 10 rows per label reach the driver.  A prior of a hundred agreeing
-    ties keeps them meaningful where the data has few."""
+    ties keeps them meaningful where the data has few.  Repeats that the patterns cannot see
+    are left out: counted as ordinary words, they would teach that repeats are ordinary."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter = Counter()
         for batch in batches:
@@ -153,10 +196,13 @@ def fit_field(docs: DataFrame, text: str = "text") -> Field:
             for t in batch["t"]:
                 if t:
                     add_words(words, 0, t, pattern_spans(t))
-            for label, features in zip(words.label, words.features):
-                total.update((f, label) for f in features)
+            unknown = repeats_of_found(words)
+            for i, (label, features) in enumerate(zip(words.label, words.features)):
+                if i not in unknown:
+                    total.update((f, label) for f in features)
             for name, ties in ((-1, words.near), (-2, words.skip)):
-                total.update((name * 10 - words.label[a], words.label[b]) for a, b in ties)
+                total.update((name * 10 - words.label[a], words.label[b]) for a, b in ties
+                             if a not in unknown and b not in unknown)
         yield pd.DataFrame([(k, label, n) for (k, label), n in total.items()], columns=["k", "label", "n"])
 
     rows = (docs.select(F.col(text).alias("t")).mapInPandas(count, "k int, label int, n long")
