@@ -110,17 +110,23 @@ def survivors(found: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"query_id": current, "vec_id": kept[0]})
 
 
-def merge_heaps(pairs: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Exact products of pairs ordered by ``query_id``, merged with one heap of ``k`` at a time."""
+def products(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Inner products of pairs in double precision; the vectors stay behind."""
+    for rows in pairs:
+        scores = [float((a * b).sum()) for a, b in zip(rows["v"], rows["query"])]
+        yield rows[["query_id", "vec_id"]].assign(score=np.array(scores, float))
+
+
+def merge_heaps(scored: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` nearest of scored pairs ordered by ``query_id``, with one heap at a time."""
     columns = ["query_id", "rank", "vec_id", "score"]
     current, heap, out = None, [], []
 
     def ranked() -> list[tuple]:
         return [(current, r, -i, s) for r, (s, i) in enumerate(sorted(heap, reverse=True), 1)]
 
-    for rows in pairs:
-        scores = [float((a * b).sum()) for a, b in zip(rows["v"], rows["query"])]
-        for query, i, score in zip(rows["query_id"], rows["vec_id"], scores):
+    for rows in scored:
+        for query, i, score in zip(rows["query_id"], rows["vec_id"], rows["score"]):
             if query != current:
                 out += ranked()
                 current, heap = query, []
@@ -175,5 +181,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: s
              .mapInPandas(lambda parts: survivors(parts, k), "query_id long, vec_id long"))
     return (pairs.join(rows.select(F.col("id").alias("vec_id"), "v"), "vec_id")
             .join(rows.filter("q").select(F.col("id").alias("query_id"), F.col("v").alias("query")), "query_id")
+            .mapInPandas(products, "query_id long, vec_id long, score double")
             .repartition("query_id").sortWithinPartitions("query_id")
             .mapInPandas(lambda parts: merge_heaps(parts, k), "query_id long, rank int, vec_id long, score double"))
