@@ -153,10 +153,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, vec_id: s
     A task holds one query block and one candidate block of 8-bit levels, whatever the table's
     size; original vectors travel once per surviving pair."""
     v = F.col(embedding)
-    usable = (F.col(vec_id).isNotNull() & v.isNotNull()
+    usable = (v.isNotNull()
               & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(v, lambda x: x != 0))
-    rows = (vectors.filter(F.coalesce(usable, F.lit(False)))
+    # Joins ask for ids that are not null: asked here too, every use reads the same scan.
+    rows = (vectors.filter(F.col(vec_id).cast("long").isNotNull()).filter(F.coalesce(usable, F.lit(False)))
             .select(F.col(vec_id).cast("long").alias("id"), v.cast("array<double>").alias("v"),
                     F.coalesce(~F.expr(is_query), F.lit(True)).alias("passive"))
             # One aggregate, so that every use below reads the same shuffle.
