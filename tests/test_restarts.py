@@ -107,3 +107,13 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").repartition(8)
     got = component_labels(links.union(spark.createDataFrame([(900, 901), (5, 5)], "a long, b long")))
     assert {(r.node, r.label) for r in got.collect()} == {(n, 0) for n in range(301)} | {(900, 900), (901, 900)}
+
+
+def test_history_writes_each_export_row_once(spark, folder):
+    got = incremental.lead_status_history(spark, folder, n_batches=3)
+    rows = spark.read.parquet(f"{folder}/funnel_leads.parquet").filter("id != ''")
+    st = store(spark, folder)
+    assert st.read("clean", "lead_status_rows").count() == rows.count()
+    assert st.version("clean", "lead_status_history") == 1  # not once per batch
+    values = st.read("clean", "lead_status_rows").select("id", "src_file", "src_line", "email").distinct()
+    assert got.join(values, ["id", "src_file", "src_line"]).count() == got.count()
