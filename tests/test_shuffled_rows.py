@@ -1,6 +1,7 @@
 """What jobs over whole lead rows send through a shuffle."""
 
 from leadflow.operators.cleaning import clean_funnel_rows
+from leadflow.plans import quality
 from leadflow.presets import CORRECTED
 from tests.conftest import funnel_rows
 
@@ -12,3 +13,11 @@ def plan(df, kind="optimizedPlan"):
 def test_leads_are_typed_before_the_first_rows_are_picked(spark):
     text = plan(clean_funnel_rows(funnel_rows(spark, [{"id": "a"}]), CORRECTED))
     assert text.index("Window") < text.index("convert_timezone")
+
+
+def test_repeated_ids_are_compared_by_digest(spark, tmp_path):
+    rows = [dict(id="a", email="x"), dict(id="a", email="x"), dict(id="a", email=None), dict(id="b")]
+    funnel_rows(spark, rows).write.parquet(f"{tmp_path}/funnel_leads.parquet")
+    report = quality.duplicate_id_report(spark, str(tmp_path))
+    assert "lead_channel" not in plan(report).split("Join LeftSemi")[0]
+    assert [(r.id, r.occurrences, r.distinct_versions) for r in report.collect()] == [("a", 3, 2)]
