@@ -4,8 +4,9 @@ Pages of one site share their frame: what a page has in common with its neighbou
 what is left is its own.  Pages are ordered by path within each host, each path's lines are
 aligned with those of the paths before and after it (longest common subsequence), and shared
 lines are deleted.  Near copies of a page, such as its print version, share its article too, so
-the next path that is none takes their place.  Where the markup itself says what is article and what is frame, that
-decides over the alignment: passages that two articles share stay, frames that differ go."""
+the next path that is none takes their place.  This holds for every page.  The markup then corrects
+the result where it says what is article and what is frame: passages that two articles share come
+back, frames that differ go."""
 
 from __future__ import annotations
 
@@ -16,7 +17,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.text_columns import given_back, set_aside
@@ -64,8 +65,8 @@ def names_frame(names: str | None) -> bool:
 
 # Pages that share this part of the longer one's text are near copies.
 COPY_SHARE = 0.75
-# Places that are numbered together in one task.
-BLOCK = 1 << 16
+# Places whose neighbours are found together in one task.
+BLOCK = 1 << 8
 
 
 class PageLines(HTMLParser):
@@ -181,19 +182,19 @@ def near_copies(own: list[int], sizes: list[int], other: list[int], other_sizes:
 
 
 def main_text(html: str | None, shared: list[set[int]]) -> str:
-    """Blocks of the article, joined by an empty line.  ``shared`` holds, per neighbour, the
+    """The page's own blocks, joined by an empty line.  ``shared`` holds, per neighbour, the
     numbers of the lines that the alignment found in both.
 
-    With an article or main element, these are its blocks outside frame elements.  Without
-    one, they are the blocks outside frame elements that no neighbour shares; a neighbour
-    that shares all of them is a copy of the page and tells nothing."""
-    lines = page_lines(html)
-    kept = [t for t, region in lines if region == ARTICLE]
-    if not kept:
-        plain = [(n, t) for n, (t, region) in zip(_line_numbers(lines), lines) if region == PLAIN]
-        deleted = set().union(*(s for s in shared if not {n for n, _ in plain} <= s))
-        kept = [t for n, t in plain if n not in deleted]
-    return "\n\n".join(kept)
+    Blocks that a neighbour shares are deleted, then the markup is consulted: blocks of an article
+    or main element come back, those of frame elements go.  A neighbour that shares all blocks is a
+    copy of the page and tells nothing; with no other, blocks outside an article stay only if the
+    page has none."""
+    found = page_lines(html)
+    lines = [(n, text, region) for n, (text, region) in zip(_line_numbers(found), found) if region != FRAME]
+    telling = [s for s in shared if not {n for n, _, _ in lines} <= s]
+    deleted = set().union(*telling)
+    own_stay = bool(telling) or all(region != ARTICLE for _, _, region in lines)
+    return "\n\n".join(text for n, text, region in lines if region == ARTICLE or own_stay and n not in deleted)
 
 
 def _ordered(paths: DataFrame) -> DataFrame:
@@ -211,27 +212,44 @@ def _ordered(paths: DataFrame) -> DataFrame:
 
 
 def _neighbours(placed: DataFrame) -> DataFrame:
-    """Per path without article text the places ``before`` and ``after`` it that hold no near copy.
+    """Each path with the pages ``before`` and ``after`` it that are no near copies; NULL at the
+    ends of a host.
 
     Near copies at successive places form a run, and the neighbours of a run are those of all its
-    paths.  Runs are numbered by block of places, so neither a long run nor a host meets in one task."""
+    paths.  They are looked up within blocks of places; where a run goes on into other blocks, one
+    row per block hands them over, so neither a long run nor a host meets in one task."""
     @F.pandas_udf("boolean")
     def copies(own: pd.Series, sizes: pd.Series, other: pd.Series, other_sizes: pd.Series) -> pd.Series:
         return pd.Series([o is not None and near_copies(list(a), list(n), list(o), list(m))
                           for a, n, o, m in zip(own, sizes, other, other_sizes)], dtype=bool)
 
-    hosts = placed.filter("plain").select("host").distinct()
-    lines = placed.join(hosts, "host", "left_semi")
-    last = lines.select("host", (F.col("place") + 1).alias("place"), F.col("lines").alias("_lines"), F.col("sizes").alias("_sizes"))
-    begins = (lines.join(last, ["host", "place"], "left")
-              .select("host", "path", "plain", "place", F.floor(F.col("place") / BLOCK).alias("block"),
-                      (~copies("lines", "sizes", "_lines", "_sizes")).cast("long").alias("begins")).checkpoint())
-    earlier = (begins.groupBy("block").agg(F.sum("begins").alias("n"))
-               .select("block", (F.sum("n").over(Window.orderBy("block")) - F.col("n")).alias("earlier")))
-    runs = (begins.join(F.broadcast(earlier), "block")
-            .withColumn("run", F.col("earlier") + F.sum("begins").over(Window.partitionBy("block").orderBy("place"))))
-    ends = runs.groupBy("run").agg((F.min("place") - 1).alias("before"), (F.max("place") + 1).alias("after"))
-    return runs.filter("plain").join(ends, "run").select("host", "path", "place", "before", "after")
+    def block(place: Column) -> Column:
+        return F.floor(place / BLOCK)
+
+    place = F.col("place")
+    # The last page of a block also precedes the next one.
+    up, down = Window.partitionBy("block").orderBy("place"), Window.partitionBy("block").orderBy(F.desc("place"))
+    rows = (placed.select("path", "place", F.struct("host", "lines", "sizes").alias("page"),
+                          F.explode(F.sequence(block(place), block(place + 1))).alias("block"))
+            .withColumn("last", F.lag("page").over(up)).filter(F.col("block") == block(place))
+            .withColumn("begins", ~F.coalesce(F.col("page.host") == F.col("last.host"), F.lit(False))
+                        | ~copies("page.lines", "page.sizes", "last.lines", "last.sizes")))
+    before, after = F.when(F.col("begins"), F.col("last")), F.when(F.col("begins"), F.col("page"))
+    ends = (rows.filter("begins").groupBy("block").agg(F.max_by("last", "place").alias("_last"), F.min_by("page", "place").alias("_first")))
+    blocks = placed.select(block(place).alias("block")).distinct().join(ends, "block", "left")
+    handed = blocks.select(
+        "block", F.last("_last", True).over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.last("_first", True).over(Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)).alias("_after"))
+    found = (rows.withColumn("before", F.last(before, True).over(up.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("after", F.last(after, True).over(down.rowsBetween(Window.unboundedPreceding, -1)))
+             .join(F.broadcast(handed), "block"))
+    host = F.col("page.host")
+
+    def of_host(near: str) -> Column:
+        page = F.coalesce(near, f"_{near}")
+        return F.when(page["host"] == host, page).alias(near)
+
+    return found.select(host.alias("host"), "path", "page", of_host("before"), of_host("after"))
 
 
 def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
@@ -243,35 +261,30 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html", text:
     host, path = host_and_path(url)
     kept = [c for c in pages.columns if c != text]
 
-    @F.pandas_udf("lines array<int>, sizes array<int>, plain boolean")
+    @F.pandas_udf("lines array<int>, sizes array<int>")
     def outline(htmls: pd.Series) -> pd.DataFrame:
         pages = [page_lines(h) for h in htmls]
         # Frame elements do not count towards the text that pages share.
         return pd.DataFrame({"lines": pd.Series([_line_numbers(p) for p in pages], dtype=object),
-                             "sizes": pd.Series([[len(t) if region != FRAME else 0 for t, region in p] for p in pages], dtype=object),
-                             "plain": pd.Series([all(region != ARTICLE for _, region in p) for p in pages], dtype=bool)})
+                             "sizes": pd.Series([[len(t) if region != FRAME else 0 for t, region in p] for p in pages], dtype=object)})
 
     # One page stands for its path: the one whose html comes first.
     paths = (pages.select(host.alias("host"), path.alias("path"), F.col(html).alias("html")).filter("host != ''")
              .select("host", "path", F.xxhash64("html").alias("h"), outline("html").alias("o"))
-             .groupBy("host", "path").agg(F.min(F.struct("h", "o.lines", "o.sizes")).alias("o"), F.max("o.plain").alias("plain"))
-             .select("host", "path", "o.lines", "o.sizes", "plain"))
-    placed = _ordered(paths)
+             .groupBy("host", "path").agg(F.min(F.struct("h", "o.lines", "o.sizes")).alias("o"))
+             .select("host", "path", "o.lines", "o.sizes"))
 
+    # Lines of frame elements take part in the alignment, but need no verdict.
     @F.pandas_udf("array<array<int>>")
     def align(own: pd.Series, sizes: pd.Series, before: pd.Series, before_sizes: pd.Series,
               after: pd.Series, after_sizes: pd.Series) -> pd.Series:
-        return pd.Series([[[a[i] for i in shared_lines(list(a), list(o))] for o, m in ((b, bs), (c, cs))
+        return pd.Series([[[a[i] for i in shared_lines(list(a), list(o)) if n[i]] for o, m in ((b, bs), (c, cs))
                            if o is not None and not near_copies(list(a), list(n), list(o), list(m))]
                           for a, n, b, bs, c, cs in zip(own, sizes, before, before_sizes, after, after_sizes)], dtype=object)
 
-    def at(place: str) -> DataFrame:
-        return placed.select("host", F.col("place").alias(place), F.col("lines").alias(f"{place}_lines"), F.col("sizes").alias(f"{place}_sizes"))
-
-    near = (_neighbours(placed).join(at("place"), ["host", "place"])
-            .join(at("before"), ["host", "before"], "left").join(at("after"), ["host", "after"], "left")
-            .select(F.col("host").alias("_host"), F.col("path").alias("_path"),
-                    align(*[f"{p}_{c}" for p in ("place", "before", "after") for c in ("lines", "sizes")]).alias("shared")))
+    near = _neighbours(_ordered(paths)).select(
+        F.col("host").alias("_host"), F.col("path").alias("_path"),
+        align(*[f"{p}.{c}" for p in ("page", "before", "after") for c in ("lines", "sizes")]).alias("shared"))
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

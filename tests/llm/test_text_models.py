@@ -136,6 +136,19 @@ def test_near_copies_do_not_delete_each_other(spark):
     assert got == {k: b.replace("</p><p>", "\n\n").replace("<p>", "").replace("</p>", "") for k, b in bodies.items()}
 
 
+def test_neighbours_decide_what_stands_around_an_article(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "BLOCK", 2)  # runs of near copies go on over several blocks
+    story = "<p>The bridge over the river was closed for a week.</p><p>Boats carried people across.</p>"
+    bodies = {f"b{i}": f"<h1>Closed bridge</h1><article>{story}<p>Day {i}</p></article>" for i in range(7)} | {
+        "a": "<h1>Market</h1><article><p>Boats carried people across.</p><p>What was sold there.</p></article>", "c": "<article>Songs</article>"}
+    pages = spark.createDataFrame([(k, f"http://a.example/{k}", page(b)) for k, b in bodies.items()]
+                                  + [("alone", "http://b.example/", page("<h1>One</h1><article>page</article>"))], "page_id string, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    tale = "The bridge over the river was closed for a week.\n\nBoats carried people across."
+    assert got == {f"b{i}": f"Closed bridge\n\n{tale}\n\nDay {i}" for i in range(7)} | {
+        "a": "Market\n\nBoats carried people across.\n\nWhat was sold there.", "c": "Songs", "alone": "page"}
+
+
 def test_alignment_is_a_longest_common_subsequence():
     def longest(a, b):
         row = [0] * (len(b) + 1)
