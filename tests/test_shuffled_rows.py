@@ -1,7 +1,9 @@
 """What jobs over whole lead rows send through a shuffle."""
 
+import re
+
 from leadflow.operators.cleaning import clean_funnel_rows
-from leadflow.plans import quality
+from leadflow.plans import campaigns, quality
 from leadflow.presets import CORRECTED
 from tests.conftest import funnel_rows
 
@@ -21,3 +23,12 @@ def test_repeated_ids_are_compared_by_digest(spark, tmp_path):
     report = quality.duplicate_id_report(spark, str(tmp_path))
     assert "lead_channel" not in plan(report).split("Join LeftSemi")[0]
     assert [(r.id, r.occurrences, r.distinct_versions) for r in report.collect()] == [("a", 3, 2)]
+
+
+def test_shared_people_are_counted_by_campaign_number(spark, tmp_path):
+    rows = [dict(id=str(i), email=f"p{i % 2}@x.y", campaign_last_touch=c) for i, c in enumerate("aabbc")]
+    funnel_rows(spark, rows).write.parquet(f"{tmp_path}/funnel_leads.parquet")
+    overlap = campaigns.campaign_audience_overlap(spark, str(tmp_path))
+    assert not re.search(r"Aggregate \[campaign#\d+, other_campaign", plan(overlap))
+    assert sorted((r.campaign, r.other_campaign, r.position, r.shared_people) for r in overlap.collect()) == [
+        ("a", "b", 1, 2), ("a", "c", 2, 1), ("b", "a", 1, 2), ("b", "c", 2, 1), ("c", "a", 1, 1), ("c", "b", 2, 1)]
