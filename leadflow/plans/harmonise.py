@@ -39,11 +39,15 @@ def spellings(leads: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def harmonised(table: DataFrame, known: DataFrame, side: int) -> DataFrame:
-    """``table`` with the canonical spelling in every label column; other columns as they are."""
+    """``table`` with the canonical spelling in every label column; other columns as they are.
+
+    Only spellings that change are looked up, and every task has them all: labels are few and some
+    hold most rows, which would otherwise meet in one task."""
     def replace(df: DataFrame, label: tuple[str, str]) -> DataFrame:
         dimension, column = label
-        words = known.filter(F.col("dimension") == dimension).select(F.col("value").alias("_v"), F.col("canonical_value").alias("_c"))
-        return df.join(words, df[column] == F.col("_v"), "left").withColumn(column, F.col("_c")).drop("_v", "_c")
+        words = known.filter((F.col("dimension") == dimension) & (F.col("value") != F.col("canonical_value"))).select(F.col("value").alias("_v"), F.col("canonical_value").alias("_c"))
+        return (df.join(F.broadcast(words), df[column] == F.col("_v"), "left")
+                .withColumn(column, F.coalesce("_c", column)).drop("_v", "_c"))
 
     labels = [(d, c) for d, columns in DIMENSIONS.items() for c in columns[side]]
     return reduce(replace, labels, table).select(table.columns)

@@ -3,7 +3,7 @@
 import re
 
 from leadflow.operators.cleaning import clean_funnel_rows
-from leadflow.plans import campaigns, quality
+from leadflow.plans import campaigns, harmonise, quality
 from leadflow.presets import CORRECTED
 from tests.conftest import funnel_rows
 
@@ -32,3 +32,11 @@ def test_shared_people_are_counted_by_campaign_number(spark, tmp_path):
     assert not re.search(r"Aggregate \[campaign#\d+, other_campaign", plan(overlap))
     assert sorted((r.campaign, r.other_campaign, r.position, r.shared_people) for r in overlap.collect()) == [
         ("a", "b", 1, 2), ("a", "c", 2, 1), ("b", "a", 1, 2), ("b", "c", 2, 1), ("c", "a", 1, 1), ("c", "b", 2, 1)]
+
+
+def test_rows_are_not_shuffled_by_label(spark):
+    leads = clean_funnel_rows(funnel_rows(spark, [dict(id="a", country="br"), dict(id="b", country="BR"), dict(id="c", country="BR"), dict(id="d")]), CORRECTED)
+    known = spark.createDataFrame([("country", "br", "BR", 1), ("country", "BR", "BR", 2)], "dimension string, value string, canonical_value string, cells long")
+    out = harmonise.harmonised(leads, known, 0)
+    assert plan(out).count("strategy=broadcast") == sum(len(columns[0]) for columns in harmonise.DIMENSIONS.values())
+    assert sorted((r.id, r.country) for r in out.collect()) == [("a", "BR"), ("b", "BR"), ("c", "BR"), ("d", None)]
