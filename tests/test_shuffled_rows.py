@@ -40,3 +40,9 @@ def test_rows_are_not_shuffled_by_label(spark):
     out = harmonise.harmonised(leads, known, 0)
     assert plan(out).count("strategy=broadcast") == sum(len(columns[0]) for columns in harmonise.DIMENSIONS.values())
     assert sorted((r.id, r.country) for r in out.collect()) == [("a", "BR"), ("b", "BR"), ("c", "BR"), ("d", None)]
+
+
+def test_a_task_can_sort_the_lead_rows_it_reads(spark):
+    """Lead rows take 13 times their Parquet size in memory; half a gigabyte is there in any task."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert size.endswith("m") and 13 * int(size[:-1]) <= 512
