@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.sources.exports import read_header_csv, write_single_csv
+from leadflow.schemas import FUNNEL_COLUMNS
 from leadflow.sources.files import read_export_csv
 from leadflow.sources.warehouse import DeclaredTypeError, TableStore, conform
 
@@ -56,3 +57,15 @@ def test_export_csv_records_file_and_line(spark, tmp_path):
     rows = sorted((r.id, r.src_file, r.src_line) for r in df.collect())
     assert rows[0] == ("id0", "exports/funnel_email_2025-01-02_s00.csv", 2)
     assert [r[2] for r in rows] == [2, 3, 4, 5, 6]
+
+
+def test_export_lines_are_numbered_per_file_without_sorting(spark, tmp_path):
+    d = tmp_path / "exports"
+    d.mkdir()
+    header = ",".join(FUNNEL_COLUMNS)
+    for name, ids in {"a.csv": ["x", "y", "x"], "b.csv": ["z"]}.items():
+        (d / name).write_text("\n".join([header, *[i + "," * (len(FUNNEL_COLUMNS) - 1) for i in ids]]) + "\n")
+    df = read_export_csv(spark, str(d), base_dir=str(tmp_path))
+    got = sorted((r.src_file, r.src_line, r.id) for r in df.select("src_file", "src_line", "id").collect())
+    assert got == [("exports/a.csv", 2, "x"), ("exports/a.csv", 3, "y"), ("exports/a.csv", 4, "x"), ("exports/b.csv", 2, "z")]
+    assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
