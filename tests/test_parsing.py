@@ -6,6 +6,7 @@ from leadflow.functions import (
     month_key_from_parts, null_tokens, parse_day_month_year, parse_flag, parse_iso_month,
     parse_local_timestamp, parse_whole_number, truncate_label,
 )
+from leadflow.functions.parsing import local_timestamp_sql
 
 
 def one_col(spark, values, expr):
@@ -26,6 +27,14 @@ def test_local_timestamp_reads_zone_and_shifts_to_utc_minus_3(spark):
                    dt.datetime(2025, 1, 1, 12, 31, 42), None, None, None, None]
 
 
+def test_plain_timestamps_shift_by_the_offset_alone(spark):
+    plain = ["2024-03-01 02:59:59", "2018-11-04 03:30:00", "1900-01-01T00:00:00", "2025-02-30 10:00:00"]
+    got = one_col(spark, plain, parse_local_timestamp("v"))
+    assert got == [dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(2018, 11, 4, 0, 30), dt.datetime(1899, 12, 31, 21), None]
+    assert got == one_col(spark, [v + "Z" for v in plain], parse_local_timestamp("v"))
+    assert "convert_timezone" not in local_timestamp_sql("v").split(" WHEN ")[1]
+
+
 def test_whole_numbers(spark):
     got = one_col(spark, ["3", "3.0", "2.5", "many", "1.250", " 7 ", None, "03"],
                   parse_whole_number("v"))
