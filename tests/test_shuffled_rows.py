@@ -46,3 +46,15 @@ def test_a_task_can_sort_the_lead_rows_it_reads(spark):
     """Lead rows take 13 times their Parquet size in memory; half a gigabyte is there in any task."""
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     assert size.endswith("m") and 13 * int(size[:-1]) <= 512
+
+
+def test_quarantine_judges_values_before_rows_are_shuffled(spark):
+    good = dict(email="e", last_touch_date="2025-01-01 00:00:00", icp_score="A")
+    rows = funnel_rows(spark, [dict(good, id="a", icp_score="X"), dict(good, id="a"), dict(good, id="b"), dict(good),
+                               dict(good, id="c", src_line=9), dict(good, id="c", src_line=9)])
+    judged = quality.funnel_reasons(rows).select("id", "src_line", "reasons")
+    assert "last_touch_date" not in plan(judged).split("Window")[0]
+    found = sorted((r.id or "", r.src_line, r.reasons) for r in judged.collect())
+    assert found == [("", 5, ["missing_id"]), ("a", 2, ["bad_icp_score"]), ("a", 3, ["duplicate_id"]), ("b", 4, []),
+                     ("c", 9, []), ("c", 9, ["duplicate_id"])]
+    assert sorted(r.id for r in quality.accepted_rows(rows).collect()) == ["b", "c"]
