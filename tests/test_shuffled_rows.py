@@ -5,6 +5,7 @@ import re
 from leadflow.operators.cleaning import clean_funnel_rows
 from leadflow.plans import campaigns, harmonise, quality
 from leadflow.presets import CORRECTED
+from leadflow.session import fit_shuffles
 from tests.conftest import funnel_rows
 
 
@@ -58,3 +59,13 @@ def test_quarantine_judges_values_before_rows_are_shuffled(spark):
     assert found == [("", 5, ["missing_id"]), ("a", 2, ["bad_icp_score"]), ("a", 3, ["duplicate_id"]), ("b", 4, []),
                      ("c", 9, []), ("c", 9, ["duplicate_id"])]
     assert sorted(r.id for r in quality.accepted_rows(rows).collect()) == ["b", "c"]
+
+
+def test_large_tables_start_shuffles_with_more_partitions(spark, tmp_path):
+    started = []
+    for size in (1 << 20, 80 << 20):
+        with open(tmp_path / "table", "wb") as f:
+            f.truncate(size)
+        fit_shuffles(spark, str(tmp_path / "table"))
+        started.append(int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")))
+    assert started == [4, 11]
