@@ -57,6 +57,14 @@ def test_month_and_day_first_dates(spark):
     assert one_col(spark, vals, parse_day_month_year("v", "d/M/yyyy")) == [dt.date(2025, 3, 1), None, None]
 
 
+def test_dates_and_times_that_do_not_exist_are_null(spark):
+    assert one_col(spark, ["0000-01-01", "2024-02-30", "2024-10-01\n", "0001-01-01"], parse_iso_month("v")) == [
+        None, None, None, dt.date(1, 1, 1)]
+    zoned = ["2024-03-01T02:59:59.1234567+05:30", "2024-02-30T00:00:00Z", "1969-12-31 23:59:59.5Z"]
+    assert one_col(spark, zoned, parse_local_timestamp("v")) == [
+        dt.datetime(2024, 2, 29, 18, 29, 59, 123456), None, dt.datetime(1969, 12, 31, 20, 59, 59, 500000)]
+
+
 def test_month_key_propagates_null(spark):
     df = spark.createDataFrame([(dt.date(2025, 3, 1), 3), (None, 3), (dt.date(2025, 3, 1), None)],
                                "d date, m long")
